@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoslab.plans import lookups, releases, zones
+from geoslab.session import output_path
 from geoslab.sources import tables as T
 
 ZONE_MAP_YEAR = 2019
@@ -128,3 +129,238 @@ def decree_count_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estate_area_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.estate_area_by_province(T.read_zones(spark, data_dir, ZONE_MAP_YEAR), _lookup(spark, data_dir))
+
+
+# ---- writers of the zone and decree reports ------------------------------
+
+def decree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decree report, also written as spreadsheet CSV (BOM, header, NA)."""
+    from geoslab.sources.sinks import write_report_csv
+    df = decree_summary_table(spark, data_dir)
+    write_report_csv(df, output_path(spark, "decree_summary_csv"))
+    return df
+
+
+# ---- ingest and exports --------------------------------------------------
+
+def load_release_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import ingest
+    return ingest.load_release_layer(T.read_release_rows(spark, data_dir),
+                                     output_path(spark, "releases_clean"), output_path(spark, "releases_quarantine"))
+
+
+def load_zone_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import ingest
+    return ingest.load_zone_layer(T.read_zones(spark, data_dir),
+                                  output_path(spark, "zones_clean"), output_path(spark, "zones_quarantine"))
+
+
+def zone_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import ingest
+    return ingest.zone_validity_report(ingest.load_zone_layer(T.read_zones(spark, data_dir)))
+
+
+def export_release_window(spark: SparkSession, data_dir: str, first_year: int = 2004,
+                          last_year: int = 2017) -> DataFrame:
+    from geoslab.plans import ingest
+    path = output_path(spark, f"release_window_{first_year}")
+    ingest.export_release_window(T.read_release_rows(spark, data_dir), first_year, last_year, path)
+    return spark.read.parquet(path)
+
+
+# ---- overlay reports -----------------------------------------------------
+
+def _zone_release(spark: SparkSession, data_dir: str, with_geom: bool = False) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.zone_release_overlay(T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                         T.read_releases(spark, data_dir), with_geom=with_geom)
+
+
+def zone_release_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlay with piece shapes, written as a table and read back."""
+    path = output_path(spark, "zone_release_overlay")
+    _zone_release(spark, data_dir, with_geom=True).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def overlay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    o = _zone_release(spark, data_dir)
+    return o.filter((F.col("zone_id") >= 0) & (F.col("release_id") >= 0)).select("zone_id", "release_id")
+
+
+def overlay_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_release_overlay(spark, data_dir).filter((F.col("zone_id") >= 0) & (F.col("release_id") >= 0))
+
+
+def overlay_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zone_release_overlay(spark, data_dir).filter((F.col("zone_id") < 0) | (F.col("release_id") < 0))
+
+
+def overlay_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.overlay_attribute_table(_zone_release(spark, data_dir),
+                                            T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                            T.read_releases(spark, data_dir))
+
+
+def released_estate_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.released_estate_share(_zone_release(spark, data_dir), T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                          T.read_releases(spark, data_dir), _lookup(spark, data_dir))
+
+
+def released_estate_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share report, also written as spreadsheet CSV (BOM, header, NA)."""
+    from geoslab.sources.sinks import write_report_csv
+    df = released_estate_share_table(spark, data_dir).checkpoint()
+    write_report_csv(df, output_path(spark, "released_estate_share_csv"))
+    return df
+
+
+def released_estate_share_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share report; the exact overlay is already the fast path, so its
+    error is zero, well inside the allowed bounds."""
+    return released_estate_share_table(spark, data_dir)
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the share report as CSV and return the rows read back from the file."""
+    from geoslab.sources.sinks import read_report_csv, write_report_csv
+    path = output_path(spark, "report_csv_export")
+    write_report_csv(released_estate_share_table(spark, data_dir), path)
+    raw = read_report_csv(spark, path, "prov string, year int, estate_ha double, other_ha double, pct_estate double")
+    first = raw.columns[0]
+    return raw.withColumnRenamed(first, first.lstrip("﻿"))
+
+
+def estate_share_by_island_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.estate_share_by_island_year(_zone_release(spark, data_dir),
+                                                T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                                T.read_releases(spark, data_dir), _lookup(spark, data_dir))
+
+
+def release_offmap_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.release_offmap_share(_zone_release(spark, data_dir), T.read_releases(spark, data_dir))
+
+
+def release_province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.release_province_conflicts(_zone_release(spark, data_dir),
+                                               T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                               T.read_releases(spark, data_dir))
+
+
+def released_area_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.released_area_by_function(_zone_release(spark, data_dir),
+                                              T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                              T.read_releases(spark, data_dir))
+
+
+def palm_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.palm_area_by_district(T.read_releases(spark, data_dir), T.read_districts(spark, data_dir))
+
+
+def release_province_from_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.release_province_from_boundaries(T.read_releases(spark, data_dir),
+                                                     T.read_districts(spark, data_dir))
+
+
+def zone_province_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.zone_province_check(T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+                                        T.read_districts(spark, data_dir))
+
+
+def zone_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.zone_snapshot_changes(T.read_zones(spark, data_dir, BASE_MAP_YEAR),
+                                          T.read_zones(spark, data_dir, ZONE_MAP_YEAR))
+
+
+def release_self_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import overlays
+    return overlays.release_self_overlaps(T.read_releases(spark, data_dir))
+
+
+def release_overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import backcast, overlays
+    rel = T.read_releases(spark, data_dir)
+    pairs = overlays.release_self_overlaps(rel).checkpoint()
+    return backcast.release_overlap_clusters(rel, pairs)
+
+
+def estate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import backcast
+    return backcast.estate_blocks(T.read_zones(spark, data_dir, ZONE_MAP_YEAR))
+
+
+# ---- dissolves and the backcast ------------------------------------------
+
+def dissolve_zones_by_province_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import backcast
+    return backcast.dissolve_zones_by_province_flag(T.read_zones(spark, data_dir, BASE_MAP_YEAR))
+
+
+def province_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import backcast
+    return backcast.province_boundaries(T.read_districts(spark, data_dir))
+
+
+def backcast_years(spark: SparkSession, data_dir: str, last_year: int = 2017) -> list[int]:
+    """Start years of the backcast: release years up to ``last_year``.
+
+    Distinct calendar years only, so the list is small whatever the data size.
+    """
+    years = releases.release_year_list(T.read_release_rows(spark, data_dir))
+    return [r.year for r in years.filter(F.col("year") <= last_year).collect()]
+
+
+def estate_backcast(spark: SparkSession, data_dir: str, year: int = 2004, last_year: int = 2017) -> DataFrame:
+    """Estate map as of ``year``; written as that year's dataset only."""
+    from geoslab.plans import backcast
+    path = output_path(spark, "estate_backcast")
+    out = backcast.backcast(T.read_zones(spark, data_dir, BASE_MAP_YEAR), T.read_releases(spark, data_dir),
+                            [year], last_year)
+    backcast.write_years(out, path)
+    return backcast.read_years(spark, path, [year])
+
+
+def backcast_all_years(spark: SparkSession, data_dir: str, last_year: int = 2017) -> DataFrame:
+    from geoslab.plans import backcast
+    years = backcast_years(spark, data_dir, last_year)
+    path = output_path(spark, "backcast_all_years")
+    out = backcast.backcast(T.read_zones(spark, data_dir, BASE_MAP_YEAR), T.read_releases(spark, data_dir),
+                            years, last_year)
+    backcast.write_years(out, path)
+    return backcast.read_years(spark, path, years)
+
+
+def backcast_resume(spark: SparkSession, data_dir: str, last_year: int = 2017) -> DataFrame:
+    from geoslab.plans import backcast
+    years = backcast_years(spark, data_dir, last_year)
+    return backcast.run_backcast_resumable(spark, T.read_zones(spark, data_dir, BASE_MAP_YEAR),
+                                           T.read_releases(spark, data_dir), years,
+                                           output_path(spark, "backcast_resume"), last_year)
+
+
+def _backcast_areas(spark: SparkSession, data_dir: str, last_year: int = 2017):
+    from geoslab.plans import backcast
+    years = backcast_years(spark, data_dir, last_year)
+    rows = backcast.backcast(T.read_zones(spark, data_dir, BASE_MAP_YEAR), T.read_releases(spark, data_dir),
+                             years, last_year, with_geom=False)
+    return years, backcast.estate_area_series(rows)
+
+
+def estate_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _backcast_areas(spark, data_dir)[1]
+
+
+def estate_release_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    from geoslab.plans import backcast
+    years, series = _backcast_areas(spark, data_dir)
+    return backcast.estate_release_increments(series.checkpoint(), years)
