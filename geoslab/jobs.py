@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoslab.plans import lookups, releases, zones
-from geoslab.session import output_path
+from geoslab.session import materialize, output_path
 from geoslab.sources import tables as T
 
 ZONE_MAP_YEAR = 2019
@@ -212,7 +212,7 @@ def released_estate_share_table(spark: SparkSession, data_dir: str) -> DataFrame
 def released_estate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share report, also written as spreadsheet CSV (BOM, header, NA)."""
     from geoslab.sources.sinks import write_report_csv
-    df = released_estate_share_table(spark, data_dir).checkpoint()
+    df = materialize(released_estate_share_table(spark, data_dir), "share")
     write_report_csv(df, output_path(spark, "released_estate_share_csv"))
     return df
 
@@ -290,7 +290,7 @@ def release_self_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import backcast, overlays
     rel = T.read_releases(spark, data_dir)
-    pairs = overlays.release_self_overlaps(rel).checkpoint()
+    pairs = materialize(overlays.release_self_overlaps(rel), "self-overlaps")
     return backcast.release_overlap_clusters(rel, pairs)
 
 
@@ -363,4 +363,4 @@ def estate_area_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def estate_release_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import backcast
     years, series = _backcast_areas(spark, data_dir)
-    return backcast.estate_release_increments(series.checkpoint(), years)
+    return backcast.estate_release_increments(materialize(series, "series"), years)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoslab.session import checkpoint_dir
+from geoslab.session import checkpoint_dir, materialize
 
 
 def _jump(parent: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def _jump(parent: DataFrame) -> DataFrame:
         p2 = parent.select(F.col("node").alias("pn"), F.col("parent").alias("pp"))
         nxt = (parent.join(p2, F.col("parent") == F.col("pn"))
                .select("node", F.col("pp").alias("parent"), (F.col("pp") != F.col("parent")).alias("moved")))
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt, "cc-jump")
         if nxt.filter("moved").limit(1).count() == 0:
             return nxt.select("node", "parent")
         parent = nxt.select("node", "parent")
@@ -35,19 +35,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     checkpoint_dir(nodes.sparkSession)
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    e = materialize(e, "cc-edges")
     first = e.groupBy("src").agg(F.min("dst").alias("m"))
     parent = (nodes.select("node").distinct().join(first, F.col("node") == F.col("src"), "left")
-              .select("node", F.least(F.col("node"), F.coalesce("m", F.col("node"))).alias("parent"))
-              .checkpoint())
+              .select("node", F.least(F.col("node"), F.coalesce("m", F.col("node"))).alias("parent")))
+    parent = materialize(parent, "cc-parent")
     while True:
         parent = _jump(parent)
         a = parent.select(F.col("node").alias("src"), F.col("parent").alias("ps"))
         b = parent.select(F.col("node").alias("dst"), F.col("parent").alias("pd"))
         cross = (e.join(a, "src").join(b, "dst").filter(F.col("ps") != F.col("pd"))
                  .select(F.greatest("ps", "pd").alias("root"), F.least("ps", "pd").alias("to")))
-        hooks = cross.groupBy("root").agg(F.min("to").alias("to")).checkpoint()
+        hooks = materialize(cross.groupBy("root").agg(F.min("to").alias("to")), "cc-hooks")
         if hooks.limit(1).count() == 0:
             return parent.select("node", F.col("parent").alias("component"))
         parent = (parent.join(hooks, F.col("node") == F.col("root"), "left")
-                  .select("node", F.coalesce("to", F.col("parent")).alias("parent")).checkpoint())
+                  .select("node", F.coalesce("to", F.col("parent")).alias("parent")))
+        parent = materialize(parent, "cc-parent")

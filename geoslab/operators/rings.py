@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoslab.operators.slabs import FLOOR, Decomposition
-from geoslab.session import checkpoint_dir
+from geoslab.session import checkpoint_dir, materialize
 
 LINK_TOL = 1e-4
 
@@ -106,8 +106,7 @@ def order_cycles(links: DataFrame) -> DataFrame:
         nb = cur.select(F.col("pid").alias("b_pid"), F.col("nxt").alias("b_nxt"), F.col("lab").alias("b_lab"))
         cur = (cur.join(nb, F.col("nxt") == F.col("b_pid"))
                .select("pid", F.col("b_nxt").alias("nxt"), F.least("lab", "b_lab").alias("lab")))
-        if i % 3 == 2:
-            cur = cur.checkpoint()
+        cur = materialize(cur, "jump")
     leader = cur.select("pid", F.col("lab").alias("ring"))
     # Break every cycle just before its leader and rank by distance to the tail.
     base = (links.join(leader, "pid")
@@ -119,8 +118,7 @@ def order_cycles(links: DataFrame) -> DataFrame:
         cur = (cur.join(nb, F.col("nxt") == F.col("b_pid"), "left")
                .select("pid", "ring", F.col("b_nxt").alias("nxt"),
                        (F.col("d") + F.coalesce(F.col("b_d"), F.lit(0))).alias("d")))
-        if i % 3 == 2:
-            cur = cur.checkpoint()
+        cur = materialize(cur, "rank")
     return cur.select("pid", "ring", (-F.col("d")).alias("pos"))
 
 
@@ -158,8 +156,8 @@ def assemble(pieces: DataFrame) -> DataFrame:
     shells counter-clockwise and holes clockwise, rings closed.
     """
     checkpoint_dir(pieces.sparkSession)
-    p = pieces.withColumn("pid", F.monotonically_increasing_id()).checkpoint()
-    links = link_pieces(p).checkpoint()
+    p = materialize(pieces.withColumn("pid", F.monotonically_increasing_id()), "pieces")
+    links = materialize(link_pieces(p), "links")
     order = order_cycles(links)
     v = p.join(order, "pid").select("g", "ring", "pos", "sid", "xs", "ys")
     w = Window.partitionBy("g", "ring").orderBy("pos")
@@ -171,7 +169,8 @@ def assemble(pieces: DataFrame) -> DataFrame:
              .select("g", "ring", F.transform("pts", lambda q: F.struct(q["xs"].alias("x"), q["ys"].alias("y")))
                      .alias("r")))
     rings = rings.select("g", "ring", F.concat("r", F.array(F.col("r")[0])).alias("r"))
-    rings = rings.withColumn("sa", _signed_area(F.col("r"))).filter(F.abs("sa") > 0).checkpoint()
+    rings = rings.withColumn("sa", _signed_area(F.col("r"))).filter(F.abs("sa") > 0)
+    rings = materialize(rings, "rings")
     shells = rings.filter(F.col("sa") > 0).select(
         "g", F.col("ring").alias("shell"), F.col("r").alias("shell_r"), F.col("sa").alias("shell_a"),
         F.array_min(F.transform("r", lambda q: q["x"])).alias("sx0"),

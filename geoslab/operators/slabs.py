@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geoslab.session import checkpoint_dir
+from geoslab.session import checkpoint_dir, materialize
 
 FLOOR = 0
 REAL = 1
@@ -179,7 +179,7 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4) -> Decom
         features = features.repartition(parallelism, "layer", "fid")
     # Everything below is keyed by tile: partition once and cut the lineage,
     # since the clipped edges feed five branches.
-    pieces = _tile_pieces(edges(features), T).repartition("cx", "cy").checkpoint()
+    pieces = materialize(_tile_pieces(edges(features), T).repartition("cx", "cy"), "tile-edges")
     real = pieces.filter(F.col("kind") == REAL)
     segs = real.unionByName(_floor_intervals(pieces))
 
@@ -210,7 +210,8 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4) -> Decom
            | (F.abs(F.col("yl") - F.col("pyl")) > tol) | (F.abs(F.col("yr") - F.col("pyr")) > tol))
     s = s.select("cx", "cy", "k", "layer", "fid", "eid", "kind", "xa", "ya", "xb", "yb", "x0", "x1", "yl", "yr",
                  F.sum(new.cast("int")).over(wslab.rowsBetween(Window.unboundedPreceding, 0)).alias("level"))
-    s = s.withColumn("top", F.max("level").over(Window.partitionBy("cx", "cy", "k")) + 1).checkpoint()
+    s = s.withColumn("top", F.max("level").over(Window.partitionBy("cx", "cy", "k")) + 1)
+    s = materialize(s, "slab-levels")
 
     # Trapezoid t lies between level t and level t+1; the top level is the tile ceiling.
     lv = (s.groupBy("cx", "cy", "k", "level")

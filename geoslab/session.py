@@ -77,3 +77,17 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` to a fresh folder under the checkpoint directory and read it back.
+
+    One job, and the result's lineage starts at the written files, so a lost
+    executor re-reads them instead of recomputing the whole plan.  Used to cut
+    lineage in iterative jobs and before a result feeds several branches.
+    """
+    spark = df.sparkSession
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    path = f"{base.rstrip('/')}/geoslab-stages/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
