@@ -71,6 +71,45 @@ def boundary_pieces(members: DataFrame, d: Decomposition) -> DataFrame:
     return bottoms.unionByName(tops)
 
 
+def labelled_boundary_pieces(labels: DataFrame, d: Decomposition) -> DataFrame:
+    """Directed boundary pieces of a labelled coverage, for many labellings at once.
+
+    ``labels``: (cx, cy, k, t, gs) where ``gs[i]`` is the group of trapezoid t
+    under labelling i, or null where it belongs to none.  Every trapezoid is
+    in at most one group per labelling.  An edge level is boundary under a
+    labelling exactly where the trapezoids just below and just above it carry
+    different groups, so only those (level, labelling) pairs produce rows:
+    work grows with the boundary, not with labellings times area.
+    Returns the same columns as :func:`boundary_pieces`.
+    """
+    tr = d.traps.select("cx", "cy", "k", "t", "x0", "x1", "ylb", "yrb", "bottom_kind")
+    lab = tr.join(labels.select("cx", "cy", "k", "t", "gs"), ["cx", "cy", "k", "t"], "left")
+    w = Window.partitionBy("cx", "cy", "k").orderBy("t")
+    lab = (lab.select("*", F.lag("gs").over(w).alias("below"), F.lag("t").over(w).alias("t_below"))
+           .filter(F.col("bottom_kind") != FLOOR))
+    below = F.when(F.col("t_below") == F.col("t") - 1, F.col("below"))
+    lv = level_edges(d).withColumnRenamed("level", "t")
+    j = lab.join(lv, ["cx", "cy", "k", "t"]).select("x0", "x1", "ylb", "yrb", "sid", "ang",
+                                                    F.coalesce("gs", F.array()).alias("up"),
+                                                    F.coalesce(below, F.array()).alias("down"))
+    n = F.greatest(F.size("up"), F.size("down"))
+
+    def piece(i):
+        up, down = F.try_element_at("up", i + 1), F.try_element_at("down", i + 1)
+        differ = ~up.eqNullSafe(down)
+        return F.array(
+            F.struct(F.when(differ, up).alias("g"), F.col("ang").alias("ang_out"),
+                     F.col("x0").alias("xs"), F.col("ylb").alias("ys"),
+                     F.col("x1").alias("xe"), F.col("yrb").alias("ye")),
+            F.struct(F.when(differ, down).alias("g"), (F.col("ang") + F.lit(math.pi)).alias("ang_out"),
+                     F.col("x1").alias("xs"), F.col("yrb").alias("ys"),
+                     F.col("x0").alias("xe"), F.col("ylb").alias("ye")))
+
+    pieces = F.filter(F.flatten(F.transform(F.sequence(F.lit(0), n - 1), piece)), lambda q: q["g"].isNotNull())
+    return (j.filter(n > 0).select("sid", F.explode(pieces).alias("q"))
+            .select(F.col("q.g").alias("g"), "sid", "q.ang_out", "q.xs", "q.ys", "q.xe", "q.ye"))
+
+
 def link_pieces(pieces: DataFrame, tol: float = LINK_TOL) -> DataFrame:
     """Successor of every boundary piece: (g, pid, nxt)."""
     two_pi = 2 * math.pi
@@ -92,34 +131,36 @@ def link_pieces(pieces: DataFrame, tol: float = LINK_TOL) -> DataFrame:
 
 
 def _jump_rounds(links: DataFrame) -> int:
+    """Rounds needed so that a jump span of 2**rounds covers the longest cycle."""
     longest = links.groupBy("g").count().agg(F.max("count")).first()[0] or 1
-    return max(1, math.ceil(math.log2(longest + 1)) + 1)
+    return max(1, math.ceil(math.log2(longest)))
 
 
 def order_cycles(links: DataFrame) -> DataFrame:
-    """(g, pid) -> (ring, pos): cycle leader (smallest pid) and position."""
+    """(g, pid) -> (ring, pos): cycle leader (smallest pid) and position.
+
+    One pointer-jumping pass.  After round r every piece knows the smallest
+    pid among the 2**r pieces starting at itself and how far ahead that
+    piece lies; on a tie the nearer one is kept.  Once the span covers the
+    cycle, the smallest pid is the leader and the distance says where the
+    piece sits: the leader is at 0 and the piece just after it is the
+    farthest from it going forward.
+    """
     spark = links.sparkSession
     checkpoint_dir(spark)
     rounds = _jump_rounds(links)
-    cur = links.select("pid", "nxt", F.least("pid", "nxt").alias("lab"))
+    cur = links.select("pid", "nxt", F.col("pid").alias("lab"), F.lit(0).cast("long").alias("d"))
     for i in range(rounds):
-        nb = cur.select(F.col("pid").alias("b_pid"), F.col("nxt").alias("b_nxt"), F.col("lab").alias("b_lab"))
+        span = F.lit(1 << i).cast("long")
+        nb = cur.select(F.col("pid").alias("b_pid"), F.col("nxt").alias("b_nxt"), F.col("lab").alias("b_lab"),
+                        F.col("d").alias("b_d"))
+        nearer = F.col("b_lab") < F.col("lab")
         cur = (cur.join(nb, F.col("nxt") == F.col("b_pid"))
-               .select("pid", F.col("b_nxt").alias("nxt"), F.least("lab", "b_lab").alias("lab")))
+               .select("pid", F.col("b_nxt").alias("nxt"), F.least("lab", "b_lab").alias("lab"),
+                       F.when(nearer, span + F.col("b_d")).otherwise(F.col("d")).alias("d")))
         cur = materialize(cur, "jump")
-    leader = cur.select("pid", F.col("lab").alias("ring"))
-    # Break every cycle just before its leader and rank by distance to the tail.
-    base = (links.join(leader, "pid")
-            .select("pid", "ring", F.when(F.col("nxt") == F.col("ring"), F.lit(None)).otherwise(F.col("nxt"))
-                    .alias("nxt")))
-    cur = base.select("pid", "ring", "nxt", F.when(F.col("nxt").isNull(), 0).otherwise(1).cast("long").alias("d"))
-    for i in range(rounds):
-        nb = cur.select(F.col("pid").alias("b_pid"), F.col("nxt").alias("b_nxt"), F.col("d").alias("b_d"))
-        cur = (cur.join(nb, F.col("nxt") == F.col("b_pid"), "left")
-               .select("pid", "ring", F.col("b_nxt").alias("nxt"),
-                       (F.col("d") + F.coalesce(F.col("b_d"), F.lit(0))).alias("d")))
-        cur = materialize(cur, "rank")
-    return cur.select("pid", "ring", (-F.col("d")).alias("pos"))
+    pos = F.when(F.col("d") == 0, F.lit(0)).otherwise(F.lit(1 << 62) - F.col("d"))
+    return cur.select("pid", F.col("lab").alias("ring"), pos.cast("long").alias("pos"))
 
 
 def _signed_area(ring):

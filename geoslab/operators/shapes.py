@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geoslab.functions.geometry import SQ_M_PER_HA, map_vertices, unproject_x, unproject_y
 from geoslab.operators.overlay import SHEAR
-from geoslab.operators.rings import assemble, boundary_pieces
+from geoslab.operators.rings import assemble, boundary_pieces, labelled_boundary_pieces
 from geoslab.operators.slabs import Decomposition
 
 
@@ -38,3 +38,33 @@ def dissolve(members: DataFrame, d: Decomposition) -> DataFrame:
                     F.coalesce("n_holes", F.lit(0)).alias("n_holes"),
                     F.coalesce("geom", F.array().cast("array<array<array<struct<x:double,y:double>>>>"))
                     .alias("geom")))
+
+
+def labelled_areas(labels: DataFrame, d: Decomposition) -> DataFrame:
+    """(g, area_ha) of every group of a labelled coverage.
+
+    ``labels``: (cx, cy, k, t, gs), see :func:`labelled_boundary_pieces`.
+    Areas are summed per distinct label array first (a partial aggregate on
+    every task), so the explode to one row per group touches only as many
+    rows as there are distinct arrays, not trapezoids times labellings.
+    """
+    traps = d.traps.select("cx", "cy", "k", "t", "area")
+    by_labels = (labels.join(traps, ["cx", "cy", "k", "t"]).groupBy("gs")
+                 .agg(F.sum("area").alias("area")))
+    return (by_labels.select(F.explode("gs").alias("g"), "area").filter(F.col("g").isNotNull())
+            .groupBy("g").agg((F.sum("area") / F.lit(SQ_M_PER_HA)).alias("area_ha")))
+
+
+def dissolve_labelled(labels: DataFrame, d: Decomposition) -> DataFrame:
+    """Dissolve under many labellings of one decomposition at once.
+
+    Returns (g, area_ha, n_polygons, n_holes, geom) for every group of every
+    labelling; see :func:`labelled_boundary_pieces` for ``labels``.
+    """
+    shapes = assemble(labelled_boundary_pieces(labels, d))
+    shapes = shapes.select("g", "n_polygons", "n_holes", to_degrees(F.col("geom")).alias("geom"))
+    return (labelled_areas(labels, d).join(shapes, "g", "left")
+            .select("g", "area_ha", F.coalesce("n_polygons", F.lit(0)).alias("n_polygons"),
+                    F.coalesce("n_holes", F.lit(0)).alias("n_holes"),
+                    F.coalesce("geom", F.array().cast("array<array<array<struct<x:double,y:double>>>>"))
+                    .alias("geom")))

@@ -36,3 +36,32 @@ def test_overlapping_squares_union_once(spark):
     r = _dissolve_one(spark, [[rect(0, 0, 2, 2)], [rect(1, 1, 3, 3)]])
     assert (r.n_polygons, r.n_holes) == (1, 0)
     assert abs(r.a - 7.0) < 1e-6
+
+
+def test_labelled_dissolve_matches_one_dissolve_per_labelling(spark):
+    from geoslab.operators.rings import labelled_boundary_pieces
+
+    # A 3x3 block of cells; labelling 0 splits it into columns, labelling 1
+    # leaves the centre unlabelled (a hole) and puts the rest in one group.
+    cells = {i * 3 + j: [[rect(i, j, i + 1, j + 1)]] for i in range(3) for j in range(3)}
+    feats = layer(spark, cells).select("layer", "fid", shear_geom(F.col("geom"), SHEAR).alias("geom"))
+    d = decompose(feats, 1.3)
+    col = (F.col("fid") / 3).cast("int")
+    gs = F.array(F.struct(F.lit(0).alias("v"), col.alias("key")),
+                 F.when(F.col("fid") != 4, F.struct(F.lit(1).alias("v"), F.lit(9).alias("key"))))
+    labels = d.cover.select("cx", "cy", "k", "t", gs.alias("gs"))
+
+    def shape_stats(pieces):
+        return sorted((r.g.v, r.g.key, r.n_polygons, r.n_holes, round(r.a, 6)) for r in
+                      assemble(pieces).select("g", "n_polygons", "n_holes",
+                                              planar_area(F.col("geom")).alias("a")).collect())
+
+    many = shape_stats(labelled_boundary_pieces(labels, d))
+    one_by_one = []
+    for i in range(2):
+        members = (labels.select("cx", "cy", "k", "t", F.col("gs")[i].alias("g"))
+                   .filter(F.col("g").isNotNull()).distinct())
+        one_by_one += shape_stats(boundary_pieces(members, d))
+    assert many == sorted(one_by_one)
+    assert (1, 9, 1, 1, 8.0) in many
+    assert [r for r in many if r[0] == 0] == [(0, 0, 1, 0, 3.0), (0, 1, 1, 0, 3.0), (0, 2, 1, 0, 3.0)]
