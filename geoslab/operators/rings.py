@@ -163,18 +163,6 @@ def order_cycles(links: DataFrame) -> DataFrame:
     return cur.select("pid", F.col("lab").alias("ring"), pos.cast("long").alias("pos"))
 
 
-def _signed_area(ring):
-    n = F.size(ring)
-    x0, y0 = ring[0]["x"], ring[0]["y"]
-
-    def term(acc, i):
-        a = F.element_at(ring, i + 1)
-        b = F.element_at(ring, F.pmod(i + 1, n) + 1)
-        return acc + ((a["x"] - x0) * (b["y"] - y0) - (b["x"] - x0) * (a["y"] - y0))
-
-    return F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), term) / 2.0
-
-
 def _contains(ring, px, py):
     """Even-odd test of a point against a closed ring."""
     n = F.size(ring)
@@ -205,19 +193,26 @@ def assemble(pieces: DataFrame) -> DataFrame:
     wall = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     prev_sid = F.coalesce(F.lag("sid").over(w), F.last("sid").over(wall))
     v = v.withColumn("keep", prev_sid != F.col("sid")).filter("keep")
+    # Shoelace terms per vertex, relative to the ring's first vertex for
+    # precision; the window reuses the (g, ring, pos) order of the one above.
+    x0, y0 = F.first("xs").over(wall), F.first("ys").over(wall)
+    v = v.select("g", "ring", "pos", "xs", "ys", (F.col("xs") - x0).alias("dx"), (F.col("ys") - y0).alias("dy"))
+    term = F.coalesce(F.col("dx") * F.lead("dy").over(w) - F.lead("dx").over(w) * F.col("dy"), F.lit(0.0))
+    v = v.select("g", "ring", "pos", "xs", "ys", term.alias("term"))
     rings = (v.groupBy("g", "ring")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "xs", "ys"))).alias("pts"))
-             .select("g", "ring", F.transform("pts", lambda q: F.struct(q["xs"].alias("x"), q["ys"].alias("y")))
-                     .alias("r")))
-    rings = rings.select("g", "ring", F.concat("r", F.array(F.col("r")[0])).alias("r"))
-    rings = rings.withColumn("sa", _signed_area(F.col("r"))).filter(F.abs("sa") > 0)
+             .agg(F.array_sort(F.collect_list(F.struct("pos", "xs", "ys"))).alias("pts"),
+                  (F.sum("term") / 2.0).alias("sa"))
+             .select("g", "ring", "sa",
+                     F.arrays_zip(F.col("pts").getField("xs"), F.col("pts").getField("ys"))
+                     .cast("array<struct<x:double,y:double>>").alias("r")))
+    rings = rings.select("g", "ring", "sa", F.concat("r", F.array(F.col("r")[0])).alias("r")).filter(F.abs("sa") > 0)
     rings = materialize(rings, "rings")
     shells = rings.filter(F.col("sa") > 0).select(
         "g", F.col("ring").alias("shell"), F.col("r").alias("shell_r"), F.col("sa").alias("shell_a"),
-        F.array_min(F.transform("r", lambda q: q["x"])).alias("sx0"),
-        F.array_max(F.transform("r", lambda q: q["x"])).alias("sx1"),
-        F.array_min(F.transform("r", lambda q: q["y"])).alias("sy0"),
-        F.array_max(F.transform("r", lambda q: q["y"])).alias("sy1"))
+        F.array_min(F.col("r").getField("x")).alias("sx0"),
+        F.array_max(F.col("r").getField("x")).alias("sx1"),
+        F.array_min(F.col("r").getField("y")).alias("sy0"),
+        F.array_max(F.col("r").getField("y")).alias("sy1"))
     # A hole's probe point: middle of its first edge (holes touch shells only at points).
     holes = rings.filter(F.col("sa") < 0).select(
         "g", F.col("ring").alias("hole"), F.col("r").alias("hole_r"),
