@@ -340,6 +340,23 @@ def backcast_all_years(spark: SparkSession, data_dir: str, last_year: int = 2017
     return backcast.read_years(spark, path, years)
 
 
+def export_backcast_shapefiles(spark: SparkSession, data_dir: str, last_year: int = 2017) -> DataFrame:
+    """Every backcast year as shapefile sets for desktop GIS.
+
+    Runs the all-years backcast, then writes ``year=<y>/part-*.shp`` sets
+    (with ``.shx``, ``.dbf`` and ``.prj``) under a fresh folder of the
+    ``backcast_shapefiles`` output.  Returns one row per written set with the
+    export folder.
+    """
+    import uuid
+
+    from geoslab.sources.shapefile import write_shapefiles
+    rows = backcast_all_years(spark, data_dir, last_year)
+    path = output_path(spark, "backcast_shapefiles") + "/run-" + uuid.uuid4().hex[:12]
+    written = write_shapefiles(rows, path, "year", ["year", "prov_code"])
+    return materialize(written, "shapefile-sets").withColumn("export_path", F.lit(path))
+
+
 def backcast_resume(spark: SparkSession, data_dir: str, last_year: int = 2017) -> DataFrame:
     from geoslab.plans import backcast
     years = backcast_years(spark, data_dir, last_year)

@@ -46,3 +46,67 @@ def test_geojson_polygon_and_multipolygon(spark):
     assert len(rows[1101].geom) == 1 and len(rows[1102].geom) == 2
     assert rows[1102].geom[1][0][0].x == 97.0 and rows[1102].geom[1][0][0].y == 1.0
     assert df.schema["geom"].dataType.simpleString() == "array<array<array<struct<x:double,y:double>>>>"
+
+
+def _read_shapefile(base):
+    """Minimal reader of a polygon shapefile set: [(rings, attrs)] in file order."""
+    import struct
+    shp = open(base + ".shp", "rb").read()
+    assert struct.unpack(">i", shp[:4])[0] == 9994
+    assert struct.unpack(">i", shp[24:28])[0] * 2 == len(shp)
+    shx = open(base + ".shx", "rb").read()
+    dbf = open(base + ".dbf", "rb").read()
+    n_rec, hlen, rlen = struct.unpack("<IHH", dbf[4:12])
+    names, widths = [], []
+    for i in range(32, hlen - 1, 32):
+        names.append(dbf[i:i + 11].rstrip(b"\0").decode())
+        widths.append(dbf[i + 16])
+    out, pos = [], 100
+    for rec in range(n_rec):
+        num, words = struct.unpack(">2i", shp[pos:pos + 8])
+        assert num == rec + 1
+        off, _ = struct.unpack(">2i", shx[100 + 8 * rec:108 + 8 * rec])
+        assert off * 2 == pos
+        body = shp[pos + 8:pos + 8 + words * 2]
+        _, _, _, _, _, n_parts, n_pts = struct.unpack("<i4d2i", body[:44])
+        starts = list(struct.unpack(f"<{n_parts}i", body[44:44 + 4 * n_parts])) + [n_pts]
+        xy = struct.unpack(f"<{2 * n_pts}d", body[44 + 4 * n_parts:])
+        rings = [[(xy[2 * j], xy[2 * j + 1]) for j in range(starts[i], starts[i + 1])] for i in range(n_parts)]
+        row = dbf[hlen + rec * rlen + 1:hlen + (rec + 1) * rlen]
+        vals, at = {}, 0
+        for name, w in zip(names, widths):
+            vals[name] = row[at:at + w].decode("latin-1").strip()
+            at += w
+        out.append((rings, vals))
+        pos += 8 + words * 2
+    return out
+
+
+def test_shapefile_sets_round_trip(spark):
+    from geoslab.sources.shapefile import write_shapefiles
+    from helpers import GEOM, rect
+
+    shell = rect(0, 0, 4, 4)  # counter-clockwise, as the layers store shells
+    hole = rect(1, 1, 2, 2, clockwise=True)
+    rows = [(2004, 14, 1.0, 12.5, [[shell, hole]]),
+            (2004, 61, 0.0, None, [[rect(5, 5, 6, 6)], [rect(7, 7, 8, 8)]]),
+            (2005, 14, 1.0, 16.0, [[shell]]),
+            (2005, 92, 1.0, 3.0, None)]
+    df = spark.createDataFrame(rows, f"year int, prov_code int, in_estate double, area_ha double, geom {GEOM}")
+    path = tempfile.mkdtemp(prefix="geoslab-shp-") + "/out"
+    listing = write_shapefiles(df, path, "year", ["year", "prov_code"]).collect()
+    assert sum(r.n_records for r in listing) == 3
+    assert {r.folder for r in listing} == {"year=2004", "year=2005"}
+    got = {}
+    for r in listing:
+        for rings, vals in _read_shapefile(f"{path}/{r.folder}/{r.part}"):
+            got[(int(vals["year"]), int(vals["prov_code"]))] = (rings, vals)
+    assert set(got) == {(2004, 14), (2004, 61), (2005, 14)}
+    rings, vals = got[(2004, 14)]
+    # Rings come back reversed: shells clockwise, holes counter-clockwise.
+    assert rings == [[(p["x"], p["y"]) for p in reversed(shell)], [(p["x"], p["y"]) for p in reversed(hole)]]
+    assert float(vals["area_ha"]) == 12.5 and float(vals["in_estate"]) == 1.0
+    rings, vals = got[(2004, 61)]
+    assert len(rings) == 2 and vals["area_ha"] == ""
+    for r in listing:
+        assert open(f"{path}/{r.folder}/{r.part}.prj").read().startswith('GEOGCS["GCS_WGS_1984"')
