@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoslab.llm import digests, jaccard, mixing, packing
+from geoslab.llm import digests, jaccard, languages, lines, mixing, packing, passages
 from geoslab.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -44,3 +44,26 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents packed into sequences of 2048 tokens."""
     return packing.pack_documents(read_documents(spark, data_dir), vocabulary(RANKS))
+
+
+def _fold(parts: int):
+    """Remainder of the CRC-32 of doc_id as text: a fold that doesn't change as the corpus grows."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that several documents share."""
+    return passages.repeated_passages(read_documents(spark, data_dir))
+
+
+def fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines with near-equals anywhere in the corpus, and which of each group stays."""
+    return lines.repeated_lines(read_documents(spark, data_dir))
+
+
+def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from learning."""
+    documents = read_documents(spark, data_dir)
+    held_out = _fold(4) == 2
+    model = languages.fit_languages(documents.where(~held_out))
+    return languages.identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -16,9 +16,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from geoslab.session import materialize
+
 PART_MEMBERS = 2048
 PART_ELEMENTS = 1 << 21
 BITS_PER_ELEMENT = 8
@@ -30,15 +32,16 @@ def crowded_tiles(sets: DataFrame) -> DataFrame:
 
     A tile is a struct of its key and of the number of parts it is cut into.
     """
-    members = sets.select("id", "size", F.explode("keys").alias("key"))
-    shared = members.groupBy("key").agg(
-        F.count("*").alias("members"), F.sum(F.col("size").cast("double")).alias("elements"),
-        F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("low"), F.max("id").alias("high")
-    ).where("members > 1")
+    members = materialize(
+        sets.select("id", "size", F.explode("keys").alias("key"))
+        .withColumn("members", F.count("*").over(Window.partitionBy("key"))).where("members > 1"), "shared-tiles")
+    shared = members.groupBy("key", "members").agg(
+        F.sum(F.col("size").cast("double")).alias("elements"),
+        F.bit_xor(F.xxhash64("id")).alias("who"), F.min("id").alias("low"), F.max("id").alias("high"))
     parts = F.greatest(F.ceil(F.col("members") / PART_MEMBERS), F.ceil(F.col("elements") / PART_ELEMENTS))
     once = (shared.groupBy("members", "elements", "who", "low", "high").agg(F.min("key").alias("key"))
             .select("key", parts.cast("int").alias("parts")))
-    return members.join(once, "key").groupBy("id").agg(F.collect_list(F.struct("key", "parts")).alias("tiles"))
+    return members.select("id", "key").join(once, "key").groupBy("id").agg(F.collect_list(F.struct("key", "parts")).alias("tiles"))
 
 
 def placements(set_id: int, tiles: list[dict]) -> Iterator[tuple[int, int, int]]:
