@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoslab.llm import digests, jaccard, languages, lines, mixing, packing, passages
+from geoslab.llm import digests, fertility, jaccard, languages, lines, mixing, packing, passages
 from geoslab.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,8 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(4) == 2
     model = languages.fit_languages(documents.where(~held_out))
     return languages.identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality verdict on every document by how public vocabularies tokenise it."""
+    return fertility.token_quality(read_documents(spark, data_dir), vocabulary(RANKS), vocabulary(PIECES))
