@@ -122,6 +122,13 @@ def shingle_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[
     return mix(total), out_bounds
 
 
+def groups_in_rows(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Groups of equal values within a row: first position, group of each value, size."""
+    _, first, group, size = np.unique(mix(values + row.astype(np.uint64) * np.uint64(_BASE)),
+                                      return_index=True, return_inverse=True, return_counts=True)
+    return first, group, size
+
+
 def minima(hashes: np.ndarray, bounds: np.ndarray, functions: int) -> np.ndarray:
     """MinHash values, one column for each hash function; rows without elements hold the largest value."""
     full = np.flatnonzero(np.diff(bounds))

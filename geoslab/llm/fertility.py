@@ -10,7 +10,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoslab.llm.blocks import SPACE, TextBlock, mix, runs, shingle_hashes, span_hashes, text_blocks
+from geoslab.llm.blocks import SPACE, TextBlock, groups_in_rows, runs, shingle_hashes, span_hashes, text_blocks
 from geoslab.llm.tokens import Encoder, encoder
 from geoslab.session import materialize
 
@@ -46,25 +46,18 @@ def _sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(flags)])[bounds])
 
 
-def _distinct(values: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Groups of equal values within a row: first position, group of each value, size."""
-    _, first, group, size = np.unique(mix(values + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)),
-                                      return_index=True, return_inverse=True, return_counts=True)
-    return first, group, size
-
-
 def repetition_counts(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """Per row: lines that equal an earlier one, and words in windows of five that occur more than once."""
     starts, ends, bounds = block.pieces(_NEWLINE)
     words, word_ends, rows = block.words()
     full = np.diff(np.searchsorted(words, np.append(starts, len(block.data)))) > 0
     row = runs(bounds)[full]
-    first, _, _ = _distinct(span_hashes(block.data, starts, ends)[full], row)
+    first, _, _ = groups_in_rows(span_hashes(block.data, starts, ends)[full], row)
     repeated_lines = np.bincount(row, minlength=block.rows) - np.bincount(row[first], minlength=block.rows)
 
     windows, at = shingle_hashes(span_hashes(block.data, words, word_ends), rows, WINDOW_WORDS)
     row = runs(at)
-    _, group, size = _distinct(windows, row)
+    _, group, size = groups_in_rows(windows, row)
     again = np.flatnonzero(size[group] > 1)
     word = again - at[row[again]] + rows[row[again]]
     cover = np.bincount(word, minlength=len(words) + WINDOW_WORDS + 1) - np.bincount(word + WINDOW_WORDS, minlength=len(words) + WINDOW_WORDS + 1)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoslab.llm import digests, fertility, jaccard, languages, lines, mixing, packing, passages
+from geoslab.llm import digests, fertility, jaccard, languages, lines, mixing, mixture, packing, passages, quality
 from geoslab.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -73,3 +73,20 @@ def identify_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdict on every document by how public vocabularies tokenise it."""
     return fertility.token_quality(read_documents(spark, data_dir), vocabulary(RANKS), vocabulary(PIECES))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a third of them is held out from learning."""
+    documents = read_documents(spark, data_dir)
+    held_out = _fold(3) == 1
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    model = quality.fit_quality(documents.where(~held_out), labels)
+    return quality.score_quality(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from learning."""
+    documents = read_documents(spark, data_dir)
+    held_out = _fold(7) == 2
+    scores = mixture.score_texts(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
