@@ -162,3 +162,16 @@ def score_quality(documents: DataFrame, model: PassageAttention | None) -> DataF
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "doc_id long, score double, predicted int")
+
+
+def keep_good(documents: DataFrame, model: PassageAttention | None) -> DataFrame:
+    """The rows of ``documents`` whose text scores 0.5 or more, with all columns and without a shuffle."""
+    place = documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.forward(*passage_features(block))["score"] >= 0.5 if model else np.ones(block.rows, bool)
+                    for block in text_blocks(batch.column(place))]
+            yield batch.filter(pa.array(np.concatenate(good))) if good else batch
+
+    return documents.mapInArrow(keep, documents.schema)
