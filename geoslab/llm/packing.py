@@ -15,7 +15,7 @@ from geoslab.session import materialize
 
 SEQUENCE = 2048
 #: Piece lengths are planned in steps of this many tokens; a piece leaves less than a step unused.
-STEP = 8
+STEP = 16
 END_ID = 1
 #: Columns stop entering when the plan is within this share of the best (or within one sequence), when
 #: STALLED columns have saved less than this share, or after MOST_COLUMNS.
@@ -88,7 +88,7 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> li
         value, pattern = _best_pattern(sizes, inverse.sum(0), capacity)
         if value <= 1 + GAP:
             break
-        change = inverse[:, pattern > 0] @ pattern[pattern > 0]
+        change = (inverse[:, pattern > 0] * pattern[pattern > 0]).sum(1)
         ratio = np.where(change > 1e-9, uses / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
         uses = np.maximum(uses - ratio[out] * change, 0)
@@ -97,9 +97,9 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> li
         row = inverse[out] / change[out]
         inverse -= np.outer(change, row)
         inverse[out] = row
-    whole = np.floor(np.maximum(inverse @ demand, 0) + 1e-6).astype(int)
+    whole = np.floor(np.maximum((inverse * demand).sum(1), 0) + 1e-6).astype(int)
     counts = columns.round().astype(int)
-    while ((left := demand - counts @ whole) < 0).any():
+    while ((left := demand - (counts * whole).sum(1)) < 0).any():
         whole[np.flatnonzero((counts[left < 0] > 0).any(0) & (whole > 0))[0]] -= 1
     plan = [(int(n), counts[:, k]) for k, n in enumerate(whole) if n]
     while left.any():
