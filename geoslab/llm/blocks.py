@@ -142,7 +142,7 @@ def minima(hashes: np.ndarray, bounds: np.ndarray, functions: int) -> np.ndarray
 
 def band_keys(values: np.ndarray, rows_per_band: int) -> np.ndarray:
     """One 64-bit key for each band of ``rows_per_band`` MinHash values."""
-    bands = values.reshape(len(values), -1, rows_per_band)
+    bands = values.reshape(len(values), values.shape[1] // rows_per_band, rows_per_band)
     keys = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2]).copy()
     for k in range(rows_per_band):
         keys = mix(keys * np.uint64(_BASE) + bands[:, :, k])

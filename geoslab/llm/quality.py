@@ -129,8 +129,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> PassageAttention | N
                     pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])])], ["quality", "passages"])
 
     def fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames))
-        if len(rows):
+        if frames := list(frames):
+            rows = pd.concat(frames)
             bags = [np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in rows["passages"]]
             bounds, found = np.cumsum([0, *map(len, bags)]), np.concatenate(bags)
             model = PassageAttention(found).fit(found, bounds, rows["quality"].to_numpy(float))
