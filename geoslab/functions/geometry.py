@@ -160,9 +160,8 @@ def validity_reason(geom: Column, lonlat: bool = True) -> Column:
     """
     rings = F.flatten(geom)
     short = F.exists(rings, lambda r: F.coalesce(F.size(r), F.lit(0)) < 4)
-    opened = F.exists(rings, lambda r: ~(
-        F.coalesce(F.element_at(r, -1)["x"] == r[0]["x"], F.lit(False))
-        & F.coalesce(F.element_at(r, -1)["y"] == r[0]["y"], F.lit(False))))
+    opened = F.exists(rings, lambda r: ~(F.element_at(r, -1)["x"].eqNullSafe(r[0]["x"])
+                                         & F.element_at(r, -1)["y"].eqNullSafe(r[0]["y"])))
 
     def bad(p):
         cond = p.isNull() | p["x"].isNull() | p["y"].isNull() | F.isnan(p["x"]) | F.isnan(p["y"])
@@ -171,8 +170,7 @@ def validity_reason(geom: Column, lonlat: bool = True) -> Column:
         return cond
 
     bad_coord = F.exists(F.flatten(rings), bad)
-    return (F.when(geom.isNull() | (F.size(geom) == 0) | F.exists(geom, lambda p: F.size(p) == 0),
-                   F.lit("null_geometry"))
+    return (F.when(geom.isNull() | (F.size(geom) == 0), F.lit("null_geometry"))
             .when(short, F.lit("short_ring"))
             .when(opened, F.lit("open_ring"))
             .when(bad_coord, F.lit("bad_coordinate")))

@@ -163,6 +163,33 @@ def order_cycles(links: DataFrame) -> DataFrame:
     return cur.select("pid", F.col("lab").alias("ring"), pos.cast("long").alias("pos"))
 
 
+def split_at_touching_points(pieces: DataFrame, links: DataFrame, order: DataFrame, tol: float = LINK_TOL) -> DataFrame:
+    """``order`` with every ring that passes a point more than once cut into rings there.
+
+    Two gaps that touch at a corner come out as one ring, and a gap that touches the outside at a corner
+    comes out as part of the shell.  Between two visits such a ring is closed in itself, so the piece
+    that arrives at a visit is linked to the one that left at the visit before.
+    """
+    along = Window.partitionBy("g", "ring", "xs").orderBy("ys")
+    v = pieces.join(order, "pid").select("g", "ring", "pos", "pid", "xs", "ys")
+    v = v.withColumn("new", F.coalesce((F.col("ys") - F.lag("ys").over(along) > tol).cast("int"), F.lit(1)))
+    v = v.withColumn("pt", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    visits = Window.partitionBy("g", "ring", "xs", "pt")
+    in_turn = visits.orderBy("pos")
+    everything = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    swaps = materialize(
+        v.withColumn("n", F.count("*").over(visits)).filter("n > 1")
+        .select("ring", F.col("pid").alias("nxt"), F.coalesce(F.lag("pid").over(in_turn), F.last("pid").over(everything)).alias("turned")),
+        "touching-points")
+    if swaps.isEmpty():
+        return order
+    touched = swaps.select("ring").distinct()
+    again = (links.join(order.join(touched, "ring", "left_semi").select("pid"), "pid", "left_semi")
+             .join(swaps.select("nxt", "turned"), "nxt", "left")
+             .select("g", "pid", F.coalesce("turned", "nxt").alias("nxt")))
+    return order.join(touched, "ring", "left_anti").select("pid", "ring", "pos").unionByName(order_cycles(materialize(again, "turned-links")))
+
+
 def _contains(ring, px, py):
     """Even-odd test of a point against a closed ring."""
     n = F.size(ring)
@@ -187,7 +214,7 @@ def assemble(pieces: DataFrame) -> DataFrame:
     checkpoint_dir(pieces.sparkSession)
     p = materialize(pieces.withColumn("pid", F.monotonically_increasing_id()), "pieces")
     links = materialize(link_pieces(p), "links")
-    order = order_cycles(links)
+    order = split_at_touching_points(p, links, order_cycles(links))
     v = p.join(order, "pid").select("g", "ring", "pos", "sid", "xs", "ys")
     w = Window.partitionBy("g", "ring").orderBy("pos")
     wall = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

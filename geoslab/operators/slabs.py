@@ -174,9 +174,7 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4) -> Decom
     T = float(tile_size)
     spark = features.sparkSession
     checkpoint_dir(spark)
-    parallelism = spark.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() < parallelism:
-        features = features.repartition(parallelism, "layer", "fid")
+    features = features.repartition("layer", "fid")
     # Everything below is keyed by tile: partition once and cut the lineage,
     # since the clipped edges feed five branches.
     pieces = materialize(_tile_pieces(edges(features), T).repartition("cx", "cy"), "tile-edges")

@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 from geoslab.functions.attributes import area_type, estate_flag, island_of
 
 
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is joined
-    by the ordinary shuffle join instead of being copied to every executor.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def province_lookup(districts: DataFrame) -> DataFrame:
     """prov_code -> (prov, island).
 
@@ -39,7 +25,7 @@ def province_lookup(districts: DataFrame) -> DataFrame:
 def join_lookup(df: DataFrame, lookup: DataFrame, code_col: str, cols=("prov", "island")) -> DataFrame:
     """Left join on a province code; a code absent from the lookup gives nulls."""
     right = lookup.select(F.col("prov_code").alias("_lk_code"), *cols)
-    return (df.join(broadcast_if_small(right), F.col(code_col).eqNullSafe(F.col("_lk_code")), "left")
+    return (df.join(right, F.col(code_col).eqNullSafe(F.col("_lk_code")), "left")
             .drop("_lk_code"))
 
 

@@ -11,7 +11,7 @@ from geoslab.functions.geometry import area_ha
 from geoslab.operators import overlay as O
 from geoslab.operators.shapes import group_shapes
 from geoslab.operators.slabs import Decomposition
-from geoslab.plans.lookups import broadcast_if_small, join_lookup
+from geoslab.plans.lookups import join_lookup
 from geoslab.plans.zones import share_pct
 
 NO_ID = -1
@@ -48,11 +48,13 @@ def overlay_shapes(d: Decomposition, left_name: str, right_name: str) -> DataFra
 
 def zone_release_overlay(zones: DataFrame, releases: DataFrame, with_geom: bool = True,
                          tile_size: float | None = None) -> DataFrame:
-    """The 2019 zones overlaid with the releases (zones on the left)."""
+    """The 2019 zones overlaid with the releases (zones on the left), without slivers from rounding."""
     d = two_layer_overlay(zones, "zone_id", releases, "release_id", tile_size)
+    large_enough = F.col("area_ha") >= O.MIN_PIECE_HA
     if with_geom:
-        return overlay_shapes(d, "zone_id", "release_id").select("zone_id", "release_id", "area_ha", "geom")
-    return overlay_table(d, "zone_id", "release_id")
+        return (overlay_shapes(d, "zone_id", "release_id").filter(large_enough)
+                .select("zone_id", "release_id", "area_ha", "geom"))
+    return overlay_table(d, "zone_id", "release_id").filter(large_enough)
 
 
 def overlay_attribute_table(overlay: DataFrame, zones: DataFrame, releases: DataFrame) -> DataFrame:
@@ -150,7 +152,7 @@ def located_province(overlay: DataFrame, districts: DataFrame, feature_id: str)
     from pyspark.sql import Window
     dist = districts.select("district_code", F.col("prov_code").alias("located_prov"))
     per = (overlay.filter((F.col("district_code") >= 0) & (F.col(feature_id) >= 0))
-           .join(broadcast_if_small(dist), "district_code")
+           .join(dist, "district_code")
            .groupBy(feature_id, "located_prov").agg(F.sum("area_ha").alias("a")))
     w = Window.partitionBy(feature_id).orderBy(F.desc("a"), F.asc("located_prov"))
     return per.withColumn("rk", F.row_number().over(w)).filter("rk = 1").select(feature_id, "located_prov")
@@ -184,7 +186,7 @@ def palm_area_by_district(releases: DataFrame, districts: DataFrame, tile_size:
         (F.col("district_code") >= 0) & (F.col("release_id") >= 0))
     agg = pairs.groupBy("district_code").agg(F.sum("area_ha").alias("palm_ha"),
                                              F.countDistinct("release_id").alias("n_releases"))
-    return (agg.join(broadcast_if_small(districts.select("district_code", "prov_code")), "district_code")
+    return (agg.join(districts.select("district_code", "prov_code"), "district_code")
             .select("district_code", "prov_code", "palm_ha", "n_releases"))
 
 

@@ -21,6 +21,7 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     (out.coalesce(1).write.mode("overwrite")
      .option("header", True).option("nullValue", "NA").option("emptyValue", "")
      .option("quote", '"').option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
 
 
@@ -40,8 +41,3 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-
-
-def first_header_bytes(spark: SparkSession, path: str) -> DataFrame:
-    """The raw first line of each written CSV part, for checking the mark."""
-    return spark.read.text(path).limit(1).select(F.col("value"))

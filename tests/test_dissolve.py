@@ -65,3 +65,17 @@ def test_labelled_dissolve_matches_one_dissolve_per_labelling(spark):
     assert many == sorted(one_by_one)
     assert (1, 9, 1, 1, 8.0) in many
     assert [r for r in many if r[0] == 0] == [(0, 0, 1, 0, 3.0), (0, 1, 1, 0, 3.0), (0, 2, 1, 0, 3.0)]
+
+
+def test_gaps_that_touch_at_a_corner_are_holes_of_their_own(spark):
+    cells = [[rect(i, j, i + 1, j + 1)] for i in range(4) for j in range(4) if (i, j) not in ((1, 1), (2, 2))]
+    r = _dissolve_one(spark, cells)
+    assert (r.n_polygons, r.n_holes) == (1, 2)
+    assert abs(r.a - 14.0) < 1e-6
+
+
+def test_a_gap_that_touches_the_outside_at_a_corner_is_a_hole(spark):
+    cells = [[rect(i, j, i + 1, j + 1)] for i in range(3) for j in range(3) if (i, j) not in ((0, 0), (1, 1))]
+    r = _dissolve_one(spark, cells)
+    assert (r.n_polygons, r.n_holes) == (1, 1)
+    assert abs(r.a - 7.0) < 1e-6
