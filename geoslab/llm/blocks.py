@@ -1,7 +1,7 @@
 """Vectorised work on the texts of an Arrow batch.
 
 Functions given to ``mapInArrow`` receive thousands of texts at once.  A ``TextBlock`` views about
-a megabyte of them as one byte array with row bounds, so that words, lines and hashes of all rows
+half a megabyte of them as one byte array with row bounds, so that words, lines and hashes of all rows
 come from a few numpy calls, and memory stays bounded whatever a batch holds.  A null text counts
 as empty.
 """
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
