@@ -136,8 +136,8 @@ def estate_area_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 def decree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decree report, also written as spreadsheet CSV (BOM, header, NA)."""
     from geoslab.sources.sinks import write_report_csv
-    df = decree_summary_table(spark, data_dir)
-    write_report_csv(df, output_path(spark, "decree_summary_csv"))
+    df = materialize(decree_summary_table(spark, data_dir), "decrees")
+    write_report_csv(df, output_path(spark, "decree_summary_csv"), one_file=False)
     return df
 
 
@@ -170,10 +170,10 @@ def export_release_window(spark: SparkSession, data_dir: str, first_year: int =
 
 # ---- overlay reports -----------------------------------------------------
 
-def _zone_release(spark: SparkSession, data_dir: str, with_geom: bool = False) -> DataFrame:
+def _zone_release(spark: SparkSession, data_dir: str, with_geom: bool = False, pairs: bool | None = None) -> DataFrame:
     from geoslab.plans import overlays
     return overlays.zone_release_overlay(T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
-                                         T.read_releases(spark, data_dir), with_geom=with_geom)
+                                         T.read_releases(spark, data_dir), with_geom=with_geom, pairs=pairs)
 
 
 def zone_release_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,16 +184,15 @@ def zone_release_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlay_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = _zone_release(spark, data_dir)
-    return o.filter((F.col("zone_id") >= 0) & (F.col("release_id") >= 0)).select("zone_id", "release_id")
+    return _zone_release(spark, data_dir, pairs=True).select("zone_id", "release_id")
 
 
 def overlay_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_release_overlay(spark, data_dir).filter((F.col("zone_id") >= 0) & (F.col("release_id") >= 0))
+    return _zone_release(spark, data_dir, with_geom=True, pairs=True)
 
 
 def overlay_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zone_release_overlay(spark, data_dir).filter((F.col("zone_id") < 0) | (F.col("release_id") < 0))
+    return _zone_release(spark, data_dir, with_geom=True, pairs=False)
 
 
 def overlay_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,14 +204,14 @@ def overlay_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def released_estate_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.released_estate_share(_zone_release(spark, data_dir), T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
+    return overlays.released_estate_share(_zone_release(spark, data_dir, pairs=True), T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
                                           T.read_releases(spark, data_dir), _lookup(spark, data_dir))
 
 
 def released_estate_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share report, also written as spreadsheet CSV (BOM, header, NA)."""
     from geoslab.sources.sinks import write_report_csv
-    df = materialize(released_estate_share_table(spark, data_dir), "share")
+    df = materialize(released_estate_share_table(spark, data_dir), "share").orderBy("prov", "year")
     write_report_csv(df, output_path(spark, "released_estate_share_csv"))
     return df
 
@@ -235,7 +234,7 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estate_share_by_island_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.estate_share_by_island_year(_zone_release(spark, data_dir),
+    return overlays.estate_share_by_island_year(_zone_release(spark, data_dir, pairs=True),
                                                 T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
                                                 T.read_releases(spark, data_dir), _lookup(spark, data_dir))
 
@@ -247,14 +246,14 @@ def release_offmap_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.release_province_conflicts(_zone_release(spark, data_dir),
+    return overlays.release_province_conflicts(_zone_release(spark, data_dir, pairs=True),
                                                T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
                                                T.read_releases(spark, data_dir))
 
 
 def released_area_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.released_area_by_function(_zone_release(spark, data_dir),
+    return overlays.released_area_by_function(_zone_release(spark, data_dir, pairs=True),
                                               T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
                                               T.read_releases(spark, data_dir))
 
@@ -282,6 +281,13 @@ def zone_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                                           T.read_zones(spark, data_dir, ZONE_MAP_YEAR))
 
 
+def match_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone of the base map with its successor in the later map, and what changed."""
+    from geoslab.plans import overlays
+    return overlays.match_zone_features(T.read_zones(spark, data_dir, BASE_MAP_YEAR),
+                                        T.read_zones(spark, data_dir, ZONE_MAP_YEAR))
+
+
 def release_self_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
     return overlays.release_self_overlaps(T.read_releases(spark, data_dir))

@@ -27,14 +27,15 @@ def planar_layer(df: DataFrame, layer: int, id_col: str, geom_col: str = "geom")
                     shear_geom(project_geom(F.col(geom_col)), SHEAR).alias("geom")))
 
 
-def decompose_layers(layers: list[DataFrame], tile_size: float | None = None) -> Decomposition:
+def decompose_layers(layers: list[DataFrame], tile_size: float | None = None,
+                     shared_only: bool = False) -> Decomposition:
     """Decompose the union of several planar layers (see :func:`planar_layer`)."""
     feats = layers[0]
     for other in layers[1:]:
         feats = feats.unionByName(other)
     if tile_size is None:
         tile_size = suggest_tile_size(feats)
-    return decompose(feats, tile_size)
+    return decompose(feats, tile_size, shared_only=shared_only)
 
 
 def trapezoid_members(d: Decomposition) -> DataFrame:

@@ -29,6 +29,8 @@ from geoslab.operators.slabs import FLOOR, Decomposition
 from geoslab.session import checkpoint_dir, materialize
 
 LINK_TOL = 1e-4
+#: Cells of up to 2**26 m hold any shell on Earth.
+LARGEST_CELL = 26
 
 
 def level_edges(d: Decomposition) -> DataFrame:
@@ -245,7 +247,16 @@ def assemble(pieces: DataFrame) -> DataFrame:
         "g", F.col("ring").alias("hole"), F.col("r").alias("hole_r"),
         ((F.col("r")[0]["x"] + F.col("r")[1]["x"]) / 2).alias("px"),
         ((F.col("r")[0]["y"] + F.col("r")[1]["y"]) / 2).alias("py"))
-    cand = (holes.join(shells, ["g"])
+    # Shells stand in the few cells, as large as themselves, that they touch; holes look in one cell of each size.
+    level = F.ceil(F.log2(F.greatest(F.col("sx1") - F.col("sx0"), F.col("sy1") - F.col("sy0"), F.lit(1.0)))).cast("int")
+    cell = F.pow(F.lit(2.0), F.col("level"))
+    placed = (shells.select("*", level.alias("level"))
+              .select("*", F.explode(F.sequence(F.floor(F.col("sx0") / cell), F.floor(F.col("sx1") / cell))).alias("gx"))
+              .select("*", F.explode(F.sequence(F.floor(F.col("sy0") / cell), F.floor(F.col("sy1") / cell))).alias("gy")))
+    sizes = F.sequence(F.lit(0), F.lit(LARGEST_CELL))
+    cand = (holes.select("*", F.explode(sizes).alias("level"))
+            .select("*", F.floor(F.col("px") / cell).alias("gx"), F.floor(F.col("py") / cell).alias("gy"))
+            .join(placed, ["g", "level", "gx", "gy"])
             .filter((F.col("px") >= F.col("sx0")) & (F.col("px") <= F.col("sx1"))
                     & (F.col("py") >= F.col("sy0")) & (F.col("py") <= F.col("sy1")))
             .filter(_contains(F.col("shell_r"), F.col("px"), F.col("py"))))

@@ -65,12 +65,12 @@ def edges(features: DataFrame) -> DataFrame:
     """Non-vertical edges of every ring, oriented left to right.
 
     ``features``: (layer int, fid long, geom).  Rings are closed if needed.
-    Each edge keeps the feature's top y, used to send it to tiles above it.
+    Each edge keeps the top y of its polygon, used to send it to tiles above it:
+    over a whole polygon parity is even again, so other parts need not know of it.
     """
-    f = features.select("layer", "fid", "geom",
-                        F.array_max(F.transform(F.flatten(F.flatten("geom")), lambda v: v["y"])).alias("fy1"))
-    f = f.select("layer", "fid", "fy1", F.posexplode("geom").alias("pi", "poly"))
-    f = f.select("layer", "fid", "fy1", "pi", F.posexplode("poly").alias("ri", "ring"))
+    f = features.select("layer", "fid", F.posexplode("geom").alias("pi", "poly"))
+    f = f.select("layer", "fid", F.array_max(F.transform(F.flatten("poly"), lambda v: v["y"])).alias("fy1"),
+                 "pi", F.posexplode("poly").alias("ri", "ring"))
     r = F.col("ring")
     closed = F.when((F.element_at(r, -1)["x"] != r[0]["x"]) | (F.element_at(r, -1)["y"] != r[0]["y"]),
                     F.concat(r, F.array(r[0]))).otherwise(r)
@@ -164,12 +164,13 @@ def _crossings(real: DataFrame) -> DataFrame:
             .select("cx", "cy", F.least(F.greatest(x, F.col("lo")), F.col("hi")).alias("x")))
 
 
-def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4) -> Decomposition:
+def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_only: bool = False) -> Decomposition:
     """Trapezoids of the overlay of every feature in ``features``.
 
     ``features``: (layer int, fid long, geom) in planar units.  ``tol`` merges
     edges closer than it inside a slab into one level (shared borders that
-    were digitised twice).
+    were digitised twice).  ``shared_only`` leaves out tiles that only one layer
+    reaches, for callers that ask where layers overlap.
     """
     T = float(tile_size)
     spark = features.sparkSession
@@ -178,6 +179,9 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4) -> Decom
     # Everything below is keyed by tile: partition once and cut the lineage,
     # since the clipped edges feed five branches.
     pieces = materialize(_tile_pieces(edges(features), T).repartition("cx", "cy"), "tile-edges")
+    if shared_only:
+        shared = pieces.groupBy("cx", "cy").agg(F.min("layer").alias("a"), F.max("layer").alias("b")).filter("a != b")
+        pieces = materialize(pieces.join(shared.select("cx", "cy"), ["cx", "cy"], "left_semi"), "shared-tiles")
     real = pieces.filter(F.col("kind") == REAL)
     segs = real.unionByName(_floor_intervals(pieces))
 

@@ -3,7 +3,7 @@ of released land, province checks, snapshot changes and self-overlaps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoslab.functions import attributes as A
@@ -13,15 +13,18 @@ from geoslab.operators.shapes import group_shapes
 from geoslab.operators.slabs import Decomposition
 from geoslab.plans.lookups import join_lookup
 from geoslab.plans.zones import share_pct
+from geoslab.session import materialize
 
 NO_ID = -1
 
 
 def two_layer_overlay(left: DataFrame, left_id: str, right: DataFrame, right_id: str,
-                      tile_size: float | None = None) -> Decomposition:
-    """Decomposition of two layers: layer 0 = ``left``, layer 1 = ``right``."""
+                      tile_size: float | None = None, shared_only: bool = False) -> Decomposition:
+    """Decomposition of two layers: layer 0 = ``left``, layer 1 = ``right``.
+
+    With ``shared_only``, rows for ground under one layer alone are incomplete; read pairs only."""
     return O.decompose_layers([O.planar_layer(left, 0, left_id), O.planar_layer(right, 1, right_id)],
-                              tile_size)
+                              tile_size, shared_only)
 
 
 def overlay_table(d: Decomposition, left_name: str, right_name: str) -> DataFrame:
@@ -30,8 +33,16 @@ def overlay_table(d: Decomposition, left_name: str, right_name: str) -> DataFram
             .select(F.col("a_id").alias(left_name), F.col("b_id").alias(right_name), "area_ha"))
 
 
-def overlay_shapes(d: Decomposition, left_name: str, right_name: str) -> DataFrame:
-    """Overlay rows with the shape of every piece in degrees."""
+def is_pair(left: str, right: str) -> Column:
+    """Whether an overlay row is ground under both layers."""
+    return (F.col(left) >= 0) & (F.col(right) >= 0)
+
+
+def overlay_shapes(d: Decomposition, left_name: str, right_name: str, pairs: bool | None = None) -> DataFrame:
+    """Overlay rows with the shape of every piece in degrees.
+
+    ``pairs`` keeps only the rows under both layers (True) or under one (False), before shapes are built."""
+    wanted = F.lit(True) if pairs is None else is_pair("a", "b") == F.lit(pairs)
     none = F.array(F.lit(NO_ID).cast("long"))
     mem = (d.cover.groupBy("cx", "cy", "k", "t")
            .agg(F.collect_list(F.when(F.col("layer") == 0, F.col("fid"))).alias("a_ids"),
@@ -40,21 +51,27 @@ def overlay_shapes(d: Decomposition, left_name: str, right_name: str) -> DataFra
                       F.explode(F.when(F.size("a_ids") > 0, F.col("a_ids")).otherwise(none)).alias("a"), "b_ids")
            .select("cx", "cy", "k", "t", "a",
                    F.explode(F.when(F.size("b_ids") > 0, F.col("b_ids")).otherwise(none)).alias("b"))
-           .filter((F.col("a") >= 0) | (F.col("b") >= 0))
+           .filter(((F.col("a") >= 0) | (F.col("b") >= 0)) & wanted)
            .select("cx", "cy", "k", "t", F.struct("a", "b").alias("g")))
     shapes = group_shapes(mem, d).select(F.col("g.a").alias(left_name), F.col("g.b").alias(right_name), "geom")
-    return overlay_table(d, left_name, right_name).join(shapes, [left_name, right_name], "left")
+    areas = overlay_table(d, left_name, right_name)
+    if pairs is not None:
+        areas = areas.filter(is_pair(left_name, right_name) == F.lit(pairs))
+    return areas.join(shapes, [left_name, right_name], "left")
 
 
 def zone_release_overlay(zones: DataFrame, releases: DataFrame, with_geom: bool = True,
-                         tile_size: float | None = None) -> DataFrame:
-    """The 2019 zones overlaid with the releases (zones on the left), without slivers from rounding."""
-    d = two_layer_overlay(zones, "zone_id", releases, "release_id", tile_size)
+                         tile_size: float | None = None, pairs: bool | None = None) -> DataFrame:
+    """The 2019 zones overlaid with the releases (zones on the left), without slivers from rounding.
+
+    ``pairs`` keeps ground under both layers (True) or under one of them (False)."""
+    d = two_layer_overlay(zones, "zone_id", releases, "release_id", tile_size, shared_only=pairs is True)
     large_enough = F.col("area_ha") >= O.MIN_PIECE_HA
     if with_geom:
-        return (overlay_shapes(d, "zone_id", "release_id").filter(large_enough)
+        return (overlay_shapes(d, "zone_id", "release_id", pairs).filter(large_enough)
                 .select("zone_id", "release_id", "area_ha", "geom"))
-    return overlay_table(d, "zone_id", "release_id").filter(large_enough)
+    rows = overlay_table(d, "zone_id", "release_id").filter(large_enough)
+    return rows if pairs is None else rows.filter(is_pair("zone_id", "release_id") == F.lit(pairs))
 
 
 def overlay_attribute_table(overlay: DataFrame, zones: DataFrame, releases: DataFrame) -> DataFrame:
@@ -63,8 +80,11 @@ def overlay_attribute_table(overlay: DataFrame, zones: DataFrame, releases: Data
     z = zones.select("zone_id", "func_code", "prov_code", "decree_no", "decree_date", "remark")
     r = releases.select("release_id", F.col("prov_code").alias("prov_code_1"), "release_date", "commodity",
                         F.col("decree_no").alias("decree_no_1"), "recorded_at")
-    j = (overlay.select("zone_id", "release_id", "area_ha")
-         .join(z, "zone_id", "left").join(r, "release_id", "left"))
+    # Most rows lack a release.  They look for an id of their own that no release has, so that they spread over tasks.
+    own_key = F.when(F.col("release_id") == NO_ID, -F.col("zone_id") - 2).otherwise(F.col("release_id"))
+    j = (overlay.select("zone_id", F.col("release_id").alias("overlay_release"), "area_ha", own_key.alias("release_id"))
+         .join(z, "zone_id", "left").join(r, "release_id", "left")
+         .drop("release_id").withColumnRenamed("overlay_release", "release_id"))
     zone_absent = F.col("zone_id") == NO_ID
     rel_absent = F.col("release_id") == NO_ID
 
@@ -161,7 +181,7 @@ def located_province(overlay: DataFrame, districts: DataFrame, feature_id: str)
 def release_province_from_boundaries(releases: DataFrame, districts: DataFrame,
                                      tile_size: float | None = None) -> DataFrame:
     r = releases.filter(F.col("geom").isNotNull())
-    d = two_layer_overlay(districts, "district_code", r, "release_id", tile_size)
+    d = two_layer_overlay(districts, "district_code", r, "release_id", tile_size, shared_only=True)
     loc = located_province(overlay_table(d, "district_code", "release_id"), districts, "release_id")
     out = r.select("release_id", "prov_code").join(loc, "release_id", "left")
     a, b = A.remap_province(F.col("prov_code")), A.remap_province(F.col("located_prov"))
@@ -170,7 +190,7 @@ def release_province_from_boundaries(releases: DataFrame, districts: DataFrame,
 
 
 def zone_province_check(zones: DataFrame, districts: DataFrame, tile_size: float | None = None) -> DataFrame:
-    d = two_layer_overlay(districts, "district_code", zones, "zone_id", tile_size)
+    d = two_layer_overlay(districts, "district_code", zones, "zone_id", tile_size, shared_only=True)
     loc = located_province(overlay_table(d, "district_code", "zone_id"), districts, "zone_id")
     out = zones.select("zone_id", "prov_code").join(loc, "zone_id", "left")
     a, b = A.remap_province(F.col("prov_code")), A.remap_province(F.col("located_prov"))
@@ -181,7 +201,7 @@ def zone_province_check(zones: DataFrame, districts: DataFrame, tile_size: float
 def palm_area_by_district(releases: DataFrame, districts: DataFrame, tile_size: float | None = None) -> DataFrame:
     """Palm release area cut along district boundaries."""
     palm = releases.filter(A.is_palm(F.col("commodity")) & F.col("geom").isNotNull())
-    d = two_layer_overlay(districts, "district_code", palm, "release_id", tile_size)
+    d = two_layer_overlay(districts, "district_code", palm, "release_id", tile_size, shared_only=True)
     pairs = overlay_table(d, "district_code", "release_id").filter(
         (F.col("district_code") >= 0) & (F.col("release_id") >= 0))
     agg = pairs.groupBy("district_code").agg(F.sum("area_ha").alias("palm_ha"),
@@ -193,7 +213,7 @@ def palm_area_by_district(releases: DataFrame, districts: DataFrame, tile_size:
 def zone_snapshot_changes(zones_before: DataFrame, zones_after: DataFrame,
                           tile_size: float | None = None) -> DataFrame:
     """Area per province whose estate flag differs between two zone maps."""
-    d = two_layer_overlay(zones_before, "zone_id", zones_after, "zone_id", tile_size)
+    d = two_layer_overlay(zones_before, "zone_id", zones_after, "zone_id", tile_size, shared_only=True)
     pairs = overlay_table(d, "before_id", "after_id").filter((F.col("before_id") >= 0) & (F.col("after_id") >= 0))
     b = zones_before.select(F.col("zone_id").alias("before_id"), A.estate_flag(F.col("func_code")).alias("flag_2018"))
     a = zones_after.select(F.col("zone_id").alias("after_id"), "prov_code",
@@ -217,3 +237,32 @@ def release_self_overlaps(releases: DataFrame, tile_size: float | None = None) -
     return (a.join(b, ["cx", "cy", "k", "t"]).filter(F.col("release_a") < F.col("release_b"))
             .groupBy("release_a", "release_b").agg((F.sum("area") / F.lit(1e4)).alias("shared_ha"))
             .filter(F.col("shared_ha") >= O.MIN_PIECE_HA))
+
+
+ZONE_ATTRIBUTES = ("func_code", "prov_code", "decree_no", "decree_date", "remark")
+
+
+def match_zone_features(before: DataFrame, after: DataFrame, tile_size: float | None = None) -> DataFrame:
+    """Follow zones from one map to the next by where they lie, as their ids change.
+
+    Two zones match when they share more than half of the ground that either covers.  Returns one row per
+    match with the names of the attributes that changed, and one per zone without a match, where the
+    other id, the overlap and the changes are null.
+    """
+    d = two_layer_overlay(before, "zone_id", after, "zone_id", tile_size, shared_only=True)
+    pairs = overlay_table(d, "zone_2018", "zone_2019").filter(is_pair("zone_2018", "zone_2019"))
+
+    def side(zones: DataFrame, name: str) -> DataFrame:
+        return zones.select(F.col("zone_id").alias(name), area_ha(F.col("geom")).alias(name + "_ha"),
+                            F.struct(*ZONE_ATTRIBUTES).alias(name + "_is"))
+
+    share = F.col("area_ha") / (F.col("zone_2018_ha") + F.col("zone_2019_ha") - F.col("area_ha"))
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col("zone_2018_is")[c].eqNullSafe(F.col("zone_2019_is")[c]), F.lit(c)) for c in ZONE_ATTRIBUTES]))
+    matches = materialize(
+        pairs.join(side(before, "zone_2018"), "zone_2018").join(side(after, "zone_2019"), "zone_2019")
+        .filter(share > 0.5).select("zone_2018", "zone_2019", (share * 100.0).alias("overlap_pct"), changed.alias("changed")),
+        "zone-matches")
+    gone = before.select(F.col("zone_id").alias("zone_2018")).join(matches, "zone_2018", "left_anti")
+    new = after.select(F.col("zone_id").alias("zone_2019")).join(matches, "zone_2019", "left_anti")
+    return matches.unionByName(gone, allowMissingColumns=True).unionByName(new, allowMissingColumns=True)

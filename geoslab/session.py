@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,7 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     When the session names none (as in a local test run), a fresh folder is
-    created and registered, so that ``DataFrame.checkpoint`` works.
+    created and registered, so that ``DataFrame.checkpoint`` works.  On a
+    cluster no such folder would be shared, so the session has to name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,6 +42,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = tempfile.mkdtemp(prefix="geoslab-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
@@ -67,18 +69,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_base_dir(spark)}/_scratch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or bare path, else None."""
-    if path.startswith("file:"):
-        p = path[5:]
-        while p.startswith("//"):
-            p = p[1:]
-        return p
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def materialize(df, name: str = "stage"):
     """Write ``df`` to a fresh folder under the checkpoint directory and read it back.
 

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 BOM = "﻿"
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """One spreadsheet-friendly CSV file: UTF-8 with a byte-order mark, a header,
+def write_report_csv(df: DataFrame, path: str, one_file: bool = True) -> None:
+    """Spreadsheet-friendly CSV: UTF-8 with a byte-order mark, a header,
     ``NA`` for nulls and RFC 4180 quoting (inner quotes doubled).
 
     The byte-order mark is carried by the first header field, so the file
-    starts with it.  Reports are small (one row per province and year), so
-    the single output file is written by one task.
+    starts with it.  A report of one row per province and year is small, and
+    one task writes it as one file; with ``one_file`` off, each task writes its own.
     """
     first = df.columns[0]
     out = df.withColumnRenamed(first, BOM + first)
-    (out.coalesce(1).write.mode("overwrite")
+    ((out.coalesce(1) if one_file else out).write.mode("overwrite")
      .option("header", True).option("nullValue", "NA").option("emptyValue", "")
      .option("quote", '"').option("escape", '"').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
