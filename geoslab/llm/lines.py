@@ -9,69 +9,187 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoslab.llm.blocks import TextBlock, band_keys, list_column, minima, span_hashes, text_blocks
-from geoslab.llm.tiles import crowded_tiles, links_in_tiles, placements
+from geoslab.llm.blocks import TextBlock, band_keys, mix, span_hashes, text_blocks
+from geoslab.llm.tiles import PART_MEMBERS, crowded_tiles, links_in_tiles, placements
 from geoslab.operators.components import connected_components
 from geoslab.session import materialize
 
+#: Characters of a shingle; one begins at every character.
+CHARACTERS = 5
+PERCENT = 75
+#: With 24 bands of 5 values, lines at the threshold share a key with a chance of 998 in 1000, and
+#: lines at a similarity of 0.85 with one of 999998 in 1000000.
+BANDS, BAND_ROWS = 24, 5
+#: A key's lower half sketches the line: one bit of each of 27 MinHash values, and the size's power of two.
+#: Lines at the threshold agree in fewer than 17 of these bits with a chance of 3 in 10000.
+SKETCH_BITS, LEAST_AGREEING = 27, 17
 #: Lines with fewer words are left alone: short headings and replies recur by chance.
 LEAST_WORDS = 8
-CHARACTERS = 12
-PERCENT = 75
-#: With 12 bands of 3 values, lines at the threshold share a tile with a chance of 998 in 1000, and
-#: lines at a similarity of 0.85 with one of 99999 in 100000.
-BANDS, BAND_ROWS = 12, 3
+#: Lines that a task remembers, so as not to give the keys of a frequent line again and again.
+REMEMBERED = 1 << 18
+BLOCK_BYTES = 1 << 17
 
 _NEWLINE = np.zeros(256, bool)
 _NEWLINE[10] = True
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_shingles(block: TextBlock) -> tuple[np.ndarray, ...]:
-    """Starts, ends and row bounds of the lines of a block, and their shingles with each line's bounds.
+def line_shingles(low: TextBlock, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the 5 characters from every character on, and where those of each line begin and end.
 
-    A shingle is a window of 12 bytes, A-Z in lower case, that begins at a word and stays in the line.
+    A line with fewer characters is one shingle.
     """
-    low = block.lowered()
-    starts, ends, rows = low.pieces(_NEWLINE)
-    words, _, _ = low.words()
-    line = np.searchsorted(starts, words, "right") - 1
-    per_line = np.searchsorted(words, np.append(starts, len(low.data)))
-    stops = np.minimum(words + CHARACTERS, ends[line]) if len(words) else words
-    return starts, ends, rows, span_hashes(low.data, words, stops), per_line
+    lead = (low.data & 0xC0) != 0x80
+    lead[starts] = True
+    at = np.flatnonzero(lead)
+    width = np.diff(at, append=len(low.data))
+    codes = np.zeros(len(at) + CHARACTERS, np.uint64)
+    codes[:len(at)] = low.data[at]
+    wide = np.flatnonzero(width > 1)
+    for k in range(1, 4):
+        wide = wide[width[wide] > k]
+        codes[wide] |= low.data[at[wide] + k].astype(np.uint64) << np.uint64(8 * k)
+    first, last = np.searchsorted(at, starts), np.searchsorted(at, ends)
+    short = np.flatnonzero(last - first < CHARACTERS)
+    hashes, whole = np.zeros(len(at), np.uint64), np.zeros(len(short), np.uint64)
+    for k in range(CHARACTERS):
+        hashes = hashes * _BASE + codes[k:k + len(at)]
+        whole = whole * _BASE + np.where(first[short] + k < last[short], codes[first[short] + k], np.uint64(0))
+    hashes[first[short]] = whole
+    return mix(hashes), first, np.maximum(last - CHARACTERS + 1, first + 1)
+
+
+def shingle_set(line: bytes) -> np.ndarray:
+    """The distinct shingles of one line, sorted."""
+    data = np.frombuffer(line, np.uint8)
+    hashes, first, last = line_shingles(TextBlock(0, data, np.array([0, len(data)])), np.array([0]), np.array([len(data)]))
+    return np.unique(hashes[first[0]:last[0]])
+
+
+def sketched_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each line, one key for each band of MinHash values, with the line's sketch in the lower half."""
+    values = np.empty((len(first), BANDS * BAND_ROWS), np.uint32)
+    if not len(first):
+        return values[:, :BANDS].astype(np.int64)
+    seeds = mix(np.arange(1, 2 * values.shape[1] + 1, dtype=np.uint64)).astype(np.uint32)
+    upper = np.append(hashes >> np.uint64(32), np.uint64(0)).astype(np.uint32)
+    edges = np.stack([first, last], 1).reshape(-1)
+    for k in range(values.shape[1]):
+        values[:, k] = np.minimum.reduceat((upper ^ seeds[2 * k]) * (seeds[2 * k + 1] | np.uint32(1)), edges)[::2]
+    bits = (values[:, :4 * SKETCH_BITS:4] & 1).astype(np.int64) << np.arange(SKETCH_BITS)
+    sketch = bits.sum(1) | np.minimum(np.log2(last - first).astype(np.int64), 31) << SKETCH_BITS
+    return (band_keys(values.astype(np.uint64), BAND_ROWS) >> 32 << 32) | sketch[:, None]
+
+
+def _lines(block: TextBlock) -> tuple[np.ndarray, ...]:
+    """Starts, ends, ids, rows and numbers of the lines with enough words; numbers count all lines that aren't empty."""
+    starts, ends, rows = block.pieces(_NEWLINE)
+    full = np.flatnonzero(np.diff(np.searchsorted(block.words()[0], np.append(starts, len(block.data)))) >= LEAST_WORDS)
+    row = np.searchsorted(rows, full, "right") - 1
+    starts, ends = starts[full], ends[full]
+    return starts, ends, span_hashes(block.data, starts, ends).view(np.int64), row, full - rows[row]
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line, id, size, keys) for lines with enough words; ``line`` counts those that aren't empty."""
+    """(doc_id, line, id) for lines with enough words; ``line`` counts those that aren't empty, equal lines have equal ids."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for block in text_blocks(batch.column(1)):
-                starts, ends, rows, shingles, per_line = line_shingles(block)
-                long = np.flatnonzero(np.diff(per_line) >= LEAST_WORDS)
-                row = np.searchsorted(rows, np.arange(len(starts)), "right") - 1
-                keys = band_keys(minima(shingles, per_line, BANDS * BAND_ROWS)[long], BAND_ROWS)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids[block.first + row[long]]), pa.array(long - rows[row[long]]),
-                    pa.array(span_hashes(block.data, starts, ends)[long].view(np.int64)),
-                    pa.array(np.diff(per_line)[long]), list_column(keys)], ["doc_id", "line", "id", "size", "keys"])
+                _, _, line_ids, row, number = _lines(block)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[block.first + row]), pa.array(number), pa.array(line_ids)],
+                                                 ["doc_id", "line", "id"])
 
     return (documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
-            .mapInArrow(read, "doc_id long, line long, id long, size long, keys array<long>"))
+            .mapInArrow(read, "doc_id long, line long, id long"))
+
+
+def line_keys(documents: DataFrame) -> DataFrame:
+    """(id, key) for every line with enough words and each of its bands; a line that recurs may come more than once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for block in text_blocks(batch.column(0), BLOCK_BYTES):
+                starts, ends, ids, _, _ = _lines(block)
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+                new = []
+                for k, x in enumerate(ids.tolist()):
+                    if x not in seen:
+                        seen.add(x)
+                        new.append(k)
+                if new:
+                    keys = sketched_keys(*line_shingles(block.lowered(), starts[new], ends[new]))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[new], BANDS)), pa.array(keys.reshape(-1))], ["id", "key"])
+
+    return documents.where("doc_id is not null and text is not null").select("text").mapInArrow(read, "id long, key long")
+
+
+def likely_members(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by key, have another line in the same band whose sketch allows for near-equality.
+
+    Bands with more rows than a tile's part are not looked into: all their rows count.
+    """
+    band, sketch = keys >> 32, keys & ((1 << SKETCH_BITS) - 1)
+    size = keys >> SKETCH_BITS & 31
+    begins = np.flatnonzero(np.diff(band, prepend=band[0] - 1))
+    stop = np.repeat(np.append(begins[1:], len(band)), np.diff(begins, append=len(band)))
+    found = stop - np.repeat(begins, np.diff(begins, append=len(band))) > PART_MEMBERS
+    at, step = np.flatnonzero(~found), 1
+    while len(at := at[at + step < stop[at]]):
+        other = at + step
+        near = ((SKETCH_BITS - np.bitwise_count(sketch[at] ^ sketch[other]) >= LEAST_AGREEING)
+                & (np.abs(size[at] - size[other]) <= 1) & (ids[at] != ids[other]))
+        found[at[near]] = found[other[near]] = True
+        step += 1
+    return found
+
+
+def line_candidates(keys: DataFrame) -> DataFrame:
+    """(id, size, keys): lines that may have near-equals, with the bands where these are."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, keys = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in batches:
+            ids, keys = np.append(ids, batch.column(0).to_numpy()), np.append(keys, batch.column(1).to_numpy())
+            # The last band may go on in the next batch.
+            done = int(np.searchsorted(keys, keys[-1] >> 32 << 32)) if len(keys) else 0
+            if done:
+                yield picked(ids[:done], keys[:done])
+                ids, keys = ids[done:], keys[done:]
+        if len(keys):
+            yield picked(ids, keys)
+
+    def picked(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        new = np.append(True, (np.diff(keys) != 0) | (np.diff(ids) != 0))
+        ids, keys = ids[new], keys[new]
+        found = likely_members(ids, keys)
+        return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(2 << (keys[found] >> SKETCH_BITS & 31)), pa.array(keys[found] >> 32)],
+                                          ["id", "size", "key"])
+
+    return (keys.repartition(F.shiftright("key", 32)).sortWithinPartitions("key", "id")
+            .mapInArrow(pick, "id long, size long, key long")
+            .groupBy("id").agg(F.first("size").alias("size"), F.collect_set("key").alias("keys")))
 
 
 def _line_contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Place the lines of ``wanted`` (doc_id, lines) in their tiles, each with its shingles."""
+    """Place the lines of ``wanted`` (doc_id, lines) in their tiles, each with its text, A-Z in lower case."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(0)):
-                _, _, rows, shingles, per_line = line_shingles(block)
+                low = block.lowered()
+                starts, ends, rows = low.pieces(_NEWLINE)
+                ids = span_hashes(block.data, starts, ends).view(np.int64)
                 placed = []
                 for row in range(block.rows):
                     for line in batch.column(1)[block.first + row].as_py():
                         at = rows[row] + line["line"]
-                        content = np.unique(shingles[per_line[at]:per_line[at + 1]]).tobytes()
+                        if at >= rows[row + 1] or ids[at] != line["id"]:
+                            continue  # another text with the same doc_id
+                        content = low.data[starts[at]:ends[at]].tobytes()
                         placed += [(key, pair, line["id"], content) for key, pair, _ in placements(line["id"], line["tiles"])]
                 if placed:
                     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
@@ -91,11 +209,11 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     lines = materialize(document_lines(documents), "lines")
     distinct = materialize(lines.groupBy("id").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"),
-        F.first("size").alias("size"), F.first("keys").alias("keys")), "distinct-lines")
-    wanted = (distinct.select("id", "first").join(crowded_tiles(distinct), "id")
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "distinct-lines")
+    candidates = materialize(line_candidates(line_keys(documents)), "line-candidates")
+    wanted = (distinct.select("id", "first").join(crowded_tiles(candidates), "id")
               .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "id", "tiles")).alias("lines")))
-    links = materialize(links_in_tiles(_line_contents(documents, wanted), lambda x: np.frombuffer(x, np.uint64), percent), "line-links")
+    links = materialize(links_in_tiles(_line_contents(documents, wanted), shingle_set, percent), "line-links")
     groups = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
     groups = (distinct.select("id", "first", "copies").join(groups.withColumnRenamed("node", "id"), "id", "left")
               .where("copies > 1 or component is not null").select("id", "first", F.coalesce("component", "id").alias("group_id")))

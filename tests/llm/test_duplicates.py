@@ -95,3 +95,17 @@ def test_one_of_near_equal_lines_stays(spark, documents, empty):
     assert dict(map(tuple, kept.collect())) == {1: texts[0][1], 2: "short line", 4: texts[3][1], 5: None, 6: ""}
     assert lines.drop_repeated_lines(documents).columns == documents.columns
     assert lines.drop_repeated_lines(empty).count() == 0
+
+
+def test_lines_with_one_letter_changed_are_near_equal(spark):
+    texts, expected = [], 0
+    for seed in range(120):
+        line = " ".join(prose(1000 + seed, 8 + seed % 6))
+        middle = len(line) // 2
+        changed = line[:middle] + "X" + line[middle + 1:]
+        a, b = ({x[k:k + 5] for k in range(len(x) - 4)} for x in (line, changed.lower()))
+        expected += 100 * len(a & b) >= 75 * len(a | b)
+        texts += [(2 * seed, line), (2 * seed + 1, changed)]
+    found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert expected > 110 and len(found) == 2 * expected
+    assert all(r.kept == (r.doc_id % 2 == 0) for r in found)
