@@ -22,8 +22,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that nearly repeat an earlier one."""
-    return lines.drop_repeated_lines(docs)
+    """Documents without lines that nearly repeat an earlier one; headings and other lines under 20 characters stay."""
+    return lines.drop_repeated_lines(docs, least_characters=20)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

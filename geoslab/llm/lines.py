@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geoslab.llm.blocks import TextBlock, band_keys, mix, span_hashes, text_blocks
+from geoslab.llm.blocks import SPACE, TextBlock, band_keys, mix, span_hashes, text_blocks
 from geoslab.llm.tiles import PART_MEMBERS, crowded_tiles, links_in_tiles, placements
 from geoslab.operators.components import connected_components
 from geoslab.session import materialize
@@ -23,8 +23,8 @@ BANDS, BAND_ROWS = 24, 5
 #: A key's lower half sketches the line: one bit of each of 27 MinHash values, and the size's power of two.
 #: Lines at the threshold agree in fewer than 17 of these bits with a chance of 3 in 10000.
 SKETCH_BITS, LEAST_AGREEING = 27, 17
-#: Lines with fewer words are left alone: short headings and replies recur by chance.
-LEAST_WORDS = 8
+#: Shorter lines stay when repeated lines are dropped: headings, list marks and replies recur by chance.
+LEAST_CHARACTERS = 20
 #: Lines that a task remembers, so as not to give the keys of a frequent line again and again.
 REMEMBERED = 1 << 18
 BLOCK_BYTES = 1 << 17
@@ -82,16 +82,17 @@ def sketched_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np
 
 
 def _lines(block: TextBlock) -> tuple[np.ndarray, ...]:
-    """Starts, ends, ids, rows and numbers of the lines with enough words; numbers count all lines that aren't empty."""
+    """Starts, ends, ids, rows and numbers of the lines with text; numbers count all lines that aren't empty."""
     starts, ends, rows = block.pieces(_NEWLINE)
-    full = np.flatnonzero(np.diff(np.searchsorted(block.words()[0], np.append(starts, len(block.data)))) >= LEAST_WORDS)
+    solid = np.concatenate([[0], np.cumsum(~SPACE[block.data])])
+    full = np.flatnonzero(solid[ends] > solid[starts])
     row = np.searchsorted(rows, full, "right") - 1
     starts, ends = starts[full], ends[full]
     return starts, ends, span_hashes(block.data, starts, ends).view(np.int64), row, full - rows[row]
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line, id) for lines with enough words; ``line`` counts those that aren't empty, equal lines have equal ids."""
+    """(doc_id, line, id) for lines with text; ``line`` counts those that aren't empty, equal lines have equal ids."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +107,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
 
 
 def line_keys(documents: DataFrame) -> DataFrame:
-    """(id, key) for every line with enough words and each of its bands; a line that recurs may come more than once."""
+    """(id, key) for every line with text and each of its bands; a line that recurs may come more than once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -205,7 +206,7 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     Lines are near-equal when the sets of their shingles have an intersection of at least ``percent`` of
     the union, or through lines in between.  The first by doc_id and line is kept.  Rows without a doc_id
-    or text and lines of fewer than 8 words are left out.
+    or text and blank lines are left out; every other line takes part.
     """
     lines = materialize(document_lines(documents), "lines")
     distinct = materialize(lines.groupBy("id").agg(
@@ -223,10 +224,11 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         "doc_id", "line", "group_id", (F.struct("doc_id", "line") == F.col("stays")).alias("kept"))
 
 
-def drop_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, percent: int = PERCENT, least_characters: int = LEAST_CHARACTERS) -> DataFrame:
     """``documents`` without lines that are near-equal to an earlier one, with all columns.
 
-    Rows whose every word goes this way are dropped, as copies of other documents.  Texts without such
+    Lines of fewer than ``least_characters`` characters stay.  Rows whose every word goes this way are
+    dropped, as copies of other documents.  Texts without such
     lines stay as they are, null texts too.  ``n_chars``, where it exists, follows the text.
     """
     drops = (repeated_lines(documents, percent).where("not kept").groupBy("doc_id")
@@ -240,7 +242,7 @@ def drop_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFra
             lines, number, kept = set(lines), -1, []
             for part in text.split("\n"):
                 number += bool(part)
-                if not part or number not in lines:
+                if not part or len(part) < least_characters or number not in lines:
                     kept.append(part)
             return "\n".join(kept)
         return texts.combine(gone, one)

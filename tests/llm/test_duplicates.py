@@ -109,3 +109,10 @@ def test_lines_with_one_letter_changed_are_near_equal(spark):
     found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert expected > 110 and len(found) == 2 * expected
     assert all(r.kept == (r.doc_id % 2 == 0) for r in found)
+
+
+def test_short_lines_and_lines_without_spaces_take_part(spark):
+    # Notices made up for the test.
+    texts = [(0, "All rights reserved.\nok\n \n版权所有翻印必究违者将被追究法律责任"), (1, "ok\nAll rights reserved.\n版权所有翻印必究违者将被追究法律责任")]
+    found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.line, r.kept) for r in found} == {(0, 0, True), (0, 1, True), (0, 3, True), (1, 0, False), (1, 1, False), (1, 2, False)}
