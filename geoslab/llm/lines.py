@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ PERCENT = 75
 #: lines at a similarity of 0.85 with one of 999998 in 1000000.
 BANDS, BAND_ROWS = 24, 5
 #: A key's lower half sketches the line: one bit of each of 27 MinHash values, and the size's power of two.
-#: Lines at the threshold agree in fewer than 17 of these bits with a chance of 3 in 10000.
-SKETCH_BITS, LEAST_AGREEING = 27, 17
+SKETCH_BITS = 27
+#: The most that sketches may lose of the lines at the threshold.
+SKETCH_MISSES = 0.0003
 #: Shorter lines stay when repeated lines are dropped: headings, list marks and replies recur by chance.
 LEAST_CHARACTERS = 20
 #: Lines that a task remembers, so as not to give the keys of a frequent line again and again.
@@ -128,28 +130,37 @@ def line_keys(documents: DataFrame) -> DataFrame:
     return documents.where("doc_id is not null and text is not null").select("text").mapInArrow(read, "id long, key long")
 
 
-def likely_members(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def least_agreeing(percent: int) -> int:
+    """How many bits of their sketches near-equal lines have in common, but for a chance of 3 in 10000."""
+    same, chance = (1 + percent / 100) / 2, 0.0
+    for bits in range(SKETCH_BITS):
+        chance += comb(SKETCH_BITS, bits) * same ** bits * (1 - same) ** (SKETCH_BITS - bits)
+        if chance > SKETCH_MISSES:
+            return bits
+    return SKETCH_BITS
+
+
+def likely_members(ids: np.ndarray, keys: np.ndarray, least: int) -> np.ndarray:
     """Which rows, sorted by key, have another line in the same band whose sketch allows for near-equality.
 
     Bands with more rows than a tile's part are not looked into: all their rows count.
     """
     band, sketch = keys >> 32, keys & ((1 << SKETCH_BITS) - 1)
-    size = keys >> SKETCH_BITS & 31
     begins = np.flatnonzero(np.diff(band, prepend=band[0] - 1))
     stop = np.repeat(np.append(begins[1:], len(band)), np.diff(begins, append=len(band)))
     found = stop - np.repeat(begins, np.diff(begins, append=len(band))) > PART_MEMBERS
     at, step = np.flatnonzero(~found), 1
     while len(at := at[at + step < stop[at]]):
         other = at + step
-        near = ((SKETCH_BITS - np.bitwise_count(sketch[at] ^ sketch[other]) >= LEAST_AGREEING)
-                & (np.abs(size[at] - size[other]) <= 1) & (ids[at] != ids[other]))
+        near = (SKETCH_BITS - np.bitwise_count(sketch[at] ^ sketch[other]) >= least) & (ids[at] != ids[other])
         found[at[near]] = found[other[near]] = True
         step += 1
     return found
 
 
-def line_candidates(keys: DataFrame) -> DataFrame:
+def line_candidates(keys: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(id, size, keys): lines that may have near-equals, with the bands where these are."""
+    least = least_agreeing(percent)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, keys = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -166,7 +177,7 @@ def line_candidates(keys: DataFrame) -> DataFrame:
     def picked(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
         new = np.append(True, (np.diff(keys) != 0) | (np.diff(ids) != 0))
         ids, keys = ids[new], keys[new]
-        found = likely_members(ids, keys)
+        found = likely_members(ids, keys, least)
         return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(2 << (keys[found] >> SKETCH_BITS & 31)), pa.array(keys[found] >> 32)],
                                           ["id", "size", "key"])
 
@@ -211,7 +222,7 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = materialize(document_lines(documents), "lines")
     distinct = materialize(lines.groupBy("id").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "distinct-lines")
-    candidates = materialize(line_candidates(line_keys(documents)), "line-candidates")
+    candidates = materialize(line_candidates(line_keys(documents), percent), "line-candidates")
     wanted = (distinct.select("id", "first").join(crowded_tiles(candidates), "id")
               .groupBy("first.doc_id").agg(F.collect_list(F.struct("first.line", "id", "tiles")).alias("lines")))
     links = materialize(links_in_tiles(_line_contents(documents, wanted), shingle_set, percent), "line-links")

@@ -116,3 +116,9 @@ def test_short_lines_and_lines_without_spaces_take_part(spark):
     texts = [(0, "All rights reserved.\nok\n \n版权所有翻印必究违者将被追究法律责任"), (1, "ok\nAll rights reserved.\n版权所有翻印必究违者将被追究法律责任")]
     found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line, r.kept) for r in found} == {(0, 0, True), (0, 1, True), (0, 3, True), (1, 0, False), (1, 1, False), (1, 2, False)}
+
+
+def test_rules_of_different_length_are_near_equal(spark):
+    texts = [(1, "-" * 20), (2, "-" * 300)]
+    found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.kept) for r in found} == {(1, True), (2, False)}
