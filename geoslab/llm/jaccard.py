@@ -88,7 +88,10 @@ def near_duplicates(documents: DataFrame, words: int = WORDS, percent: int = PER
     reachable by links.  A text with fewer words is one shingle; a null, empty or blank text has
     none and links with nothing, not even with its like.  A row without a doc_id is its own
     component (null).  An empty table gives an empty table; other columns are not read.
+    A ``percent`` below 75 is refused, as the bands would miss pairs.
     """
+    if percent < PERCENT:
+        raise ValueError(f"The bands find documents from {PERCENT} percent on")
     sketches = materialize(shingle_sketches(documents, words), "shingle-sketches")
     links = materialize(near_duplicate_links(documents, sketches, words, percent), "shingle-links")
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))

@@ -218,7 +218,10 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     Lines are near-equal when the sets of their shingles have an intersection of at least ``percent`` of
     the union, or through lines in between.  The first by doc_id and line is kept.  Rows without a doc_id
     or text and blank lines are left out; every other line takes part.
+    A ``percent`` below 75 is refused, as the bands would miss lines.
     """
+    if percent < PERCENT:
+        raise ValueError(f"The bands find lines from {PERCENT} percent on")
     lines = materialize(document_lines(documents), "lines")
     distinct = materialize(lines.groupBy("id").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies")), "distinct-lines")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 from samples import prose
 from pyspark.sql import functions as F
 
@@ -122,3 +123,9 @@ def test_rules_of_different_length_are_near_equal(spark):
     texts = [(1, "-" * 20), (2, "-" * 300)]
     found = lines.repeated_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.kept) for r in found} == {(1, True), (2, False)}
+
+
+def test_thresholds_below_what_the_bands_find_are_refused(documents):
+    for find in (jaccard.near_duplicates, lines.repeated_lines):
+        with pytest.raises(ValueError):
+            find(documents, percent=50)
