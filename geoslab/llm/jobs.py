@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoslab.llm import digests, fertility, jaccard, languages, lines, mixing, mixture, packing, passages, quality
+from geoslab.llm import digests, fertility, jaccard, languages, lines, mixing, mixture, packing, passages, quality, token_counts
 from geoslab.sources.tables import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
+WORD_PARTS = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +91,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(7) == 2
     scores = mixture.score_texts(documents, documents.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of tokens of every document, and which documents exceed 2048."""
+    return token_counts.count_tokens(read_documents(spark, data_dir), vocabulary(WORD_PARTS))
