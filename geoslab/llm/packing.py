@@ -31,7 +31,8 @@ def token_pieces(documents: DataFrame, ranks_file: str, sequence: int = SEQUENCE
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_file).encode
+        known = encoder(ranks_file)
+        encode = known.encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -41,6 +42,7 @@ def token_pieces(documents: DataFrame, ranks_file: str, sequence: int = SEQUENCE
                          for at in range(0, total, sequence)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)], names)
+        known.clear()  # the worker process lives on
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, ", ".join(f"{x} long" for x in names))
 

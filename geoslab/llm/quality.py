@@ -170,8 +170,8 @@ def keep_good(documents: DataFrame, model: PassageAttention | None) -> DataFrame
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            good = [model.forward(*passage_features(block))["score"] >= 0.5 if model else np.ones(block.rows, bool)
-                    for block in text_blocks(batch.column(place))]
-            yield batch.filter(pa.array(np.concatenate(good))) if good else batch
+            for block in text_blocks(batch.column(place)):
+                good = model.forward(*passage_features(block))["score"] >= 0.5 if model else np.ones(block.rows, bool)
+                yield batch.slice(block.first, block.rows).filter(pa.array(good))
 
     return documents.mapInArrow(keep, documents.schema)
