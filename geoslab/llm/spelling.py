@@ -26,7 +26,7 @@ FORM_RATIO = 5
 
 LETTERS = "A-Za-zÀ-ÿ"
 #: Characters of a text that are searched at once, and distinct words that a task holds before it passes them on.
-WINDOW, HELD_WORDS = 1 << 20, 1 << 17
+WINDOW, HELD_WORDS = 1 << 20, 1 << 16
 
 
 def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS) -> DataFrame:
@@ -45,7 +45,7 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS) -> Dat
         counts: Counter[str] = Counter()
         for batch in batches:
             for value in batch.column(0):
-                text = value.as_py()
+                text = value.as_py() or ""
                 for start, end in windows(text):
                     counts.update(word.findall(text, start, end))
                 if len(counts) > HELD_WORDS:
@@ -54,7 +54,7 @@ def count_words(documents: DataFrame, least_letters: int = LEAST_LETTERS) -> Dat
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    counted = documents.where("text is not null").select("text").mapInArrow(count, "word string, n long")
+    counted = documents.select("text").mapInArrow(count, "word string, n long")
     return counted.groupBy(F.translate("word", upper, upper.lower()).alias("word")).agg(F.sum("n").alias("n"))
 
 
