@@ -3,18 +3,31 @@ summaries and the estate share of the 2019 map."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoslab.functions import attributes as A
-from geoslab.functions.geometry import area_ha
+from geoslab.functions.geometry import GEOM_DDL, area_ha
 from geoslab.plans.lookups import join_lookup
+from geoslab.sources.shapefile import read_shapefiles
 
 # Hectares are m^2 / 10,000.  The decree report once divided by 100,000;
 # ``divisor`` reproduces that when comparing with old outputs.
 M2_PER_HA = 10000.0
 
 
+ZONE_SCHEMA = ("zone_id bigint, snapshot_year int, func_code int, prov_code int, decree_no string, "
+               f"decree_date date, remark string, geom {GEOM_DDL}")
+
+
+def load_zone_shapefile(spark: SparkSession, path: str) -> DataFrame:
+    """The zone layer from all shapefile sets under ``path``, with each zone's polygons, holes and area."""
+    zones = read_shapefiles(spark, path, ZONE_SCHEMA)
+    return zones.select(*[c for c in zones.columns if c != "geom"], F.size("geom").alias("n_polygons"),
+                        F.aggregate("geom", F.lit(0), lambda n, polygon: n + F.size(polygon) - 1).alias("n_holes"),
+                        area_ha(F.col("geom")).alias("area_ha"), "geom")
+
+
 def zone_area(zones: DataFrame) -> DataFrame:
     return zones.select("zone_id", "snapshot_year", area_ha(F.col("geom")).alias("area_ha"))
 
