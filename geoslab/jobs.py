@@ -387,3 +387,15 @@ def estate_release_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import backcast
     years, series = _backcast_areas(spark, data_dir)
     return backcast.estate_release_increments(materialize(series, "series"), years)
+
+
+def zone_map_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps and overlaps of each year's zone map; the years are few, and each map is checked alone."""
+    from functools import reduce
+
+    from geoslab.plans import coverage, ingest
+    valid = ingest.with_status(T.read_zones(spark, data_dir)).where("status = 'ok'")
+    years = sorted(r.snapshot_year for r in valid.select("snapshot_year").distinct().collect())
+    return reduce(DataFrame.unionByName, [
+        coverage.map_faults(valid.where(F.col("snapshot_year") == year), "zone_id")
+        .select(F.lit(year).alias("snapshot_year"), "kind", "zone_a", "zone_b", "area_ha", "geom") for year in years or [ZONE_MAP_YEAR]])

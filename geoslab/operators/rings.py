@@ -206,17 +206,19 @@ def _contains(ring, px, py):
     return F.aggregate(F.sequence(F.lit(0), n - 2), F.lit(False), step)
 
 
-def assemble(pieces: DataFrame) -> DataFrame:
-    """Rings to polygons per group.
-
-    ``pieces``: (g, sid, ang_out, xs, ys, xe, ye) from :func:`boundary_pieces`.
-    Returns (g, n_polygons, n_holes, geom) with geom in the pieces' plane,
-    shells counter-clockwise and holes clockwise, rings closed.
-    """
+def trace_rings(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Boundary pieces with an id ``pid``, and (pid, ring, pos): the ring each lies on and its place there."""
     checkpoint_dir(pieces.sparkSession)
     p = materialize(pieces.withColumn("pid", F.monotonically_increasing_id()), "pieces")
     links = materialize(link_pieces(p), "links")
-    order = split_at_touching_points(p, links, order_cycles(links))
+    return p, split_at_touching_points(p, links, order_cycles(links))
+
+
+def nest_rings(p: DataFrame, order: DataFrame) -> DataFrame:
+    """Polygons from traced rings: (g, shell, holes, poly, nh), where ``shell`` and ``holes`` are ring ids.
+
+    Clockwise rings outside every shell of their group are left out.
+    """
     v = p.join(order, "pid").select("g", "ring", "pos", "sid", "xs", "ys")
     w = Window.partitionBy("g", "ring").orderBy("pos")
     wall = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -262,11 +264,20 @@ def assemble(pieces: DataFrame) -> DataFrame:
             .filter(_contains(F.col("shell_r"), F.col("px"), F.col("py"))))
     wh = Window.partitionBy("g", "hole").orderBy("shell_a", "shell")
     owner = (cand.withColumn("rk", F.row_number().over(wh)).filter("rk = 1")
-             .select("g", "shell", "hole", "hole_r"))
-    polys = (shells.join(owner.groupBy("g", "shell").agg(F.collect_list("hole_r").alias("holes")),
-                         ["g", "shell"], "left")
-             .select("g", "shell", F.concat(F.array("shell_r"), F.coalesce("holes", F.array()))
-                     .alias("poly"), F.size(F.coalesce("holes", F.array())).alias("nh")))
-    return (polys.groupBy("g")
+             .select("g", "shell", F.struct("hole", "hole_r").alias("inner")))
+    return (shells.join(owner.groupBy("g", "shell").agg(F.collect_list("inner").alias("inner")), ["g", "shell"], "left")
+            .withColumn("inner", F.coalesce("inner", F.array()))
+            .select("g", "shell", F.col("inner.hole").alias("holes"),
+                    F.concat(F.array("shell_r"), F.col("inner.hole_r")).alias("poly"), F.size("inner").alias("nh")))
+
+
+def assemble(pieces: DataFrame) -> DataFrame:
+    """Rings to polygons per group.
+
+    ``pieces``: (g, sid, ang_out, xs, ys, xe, ye) from :func:`boundary_pieces`.
+    Returns (g, n_polygons, n_holes, geom) with geom in the pieces' plane,
+    shells counter-clockwise and holes clockwise, rings closed.
+    """
+    return (nest_rings(*trace_rings(pieces)).groupBy("g")
             .agg(F.count(F.lit(1)).cast("int").alias("n_polygons"), F.sum("nh").cast("int").alias("n_holes"),
                  F.collect_list("poly").alias("geom")))
