@@ -11,9 +11,10 @@ of overlay pieces.
    them, a pinch point (two regions touching at a corner) links each
    incoming piece to the outgoing piece just before it counter-clockwise, so
    regions meeting only at a point stay separate rings.
-3. Ordering: the successor links form disjoint cycles.  Pointer jumping (a
-   self-join per round, O(log n) rounds) finds each cycle's smallest piece
-   id and each piece's position in its cycle.
+3. Ordering: the successor links form disjoint cycles.  Each task follows
+   the links among the pieces of one strip of the map; rings that leave it
+   become runs of pieces.  Pointer jumping over the runs alone (a self-join
+   per round, O(log n) rounds) puts these in order.
 4. Rings: counter-clockwise rings are shells, clockwise ones holes; each
    hole goes to the smallest shell of its group that contains it.
 """
@@ -21,7 +22,10 @@ of overlay pieces.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +35,8 @@ from geoslab.session import checkpoint_dir, materialize
 LINK_TOL = 1e-4
 #: Cells of up to 2**26 m hold any shell on Earth.
 LARGEST_CELL = 26
+#: Boundary pieces that one task puts in order.
+STRIP_PIECES = 200_000
 
 
 def level_edges(d: Decomposition) -> DataFrame:
@@ -113,7 +119,7 @@ def labelled_boundary_pieces(labels: DataFrame, d: Decomposition) -> DataFrame:
 
 
 def link_pieces(pieces: DataFrame, tol: float = LINK_TOL) -> DataFrame:
-    """Successor of every boundary piece: (g, pid, nxt)."""
+    """Successor of every boundary piece, and where the two meet: (g, pid, nxt, x, y)."""
     two_pi = 2 * math.pi
     starts = pieces.select("g", "pid", F.col("xs").alias("x"), F.col("ys").alias("y"),
                            F.lit(1).alias("out"), F.pmod(F.col("ang_out"), F.lit(two_pi)).alias("ang"))
@@ -125,44 +131,81 @@ def link_pieces(pieces: DataFrame, tol: float = LINK_TOL) -> DataFrame:
     ev = ev.withColumn("pt", F.sum("new").over(wy.rowsBetween(Window.unboundedPreceding, 0)))
     wp = Window.partitionBy("g", "x", "pt").orderBy("ang", "out", "pid")
     wall = wp.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ev = ev.select("g", "pid", "out",
+    ev = ev.select("g", "pid", "out", "x", "y",
                    F.coalesce(F.lag("pid").over(wp), F.last("pid").over(wall)).alias("prev_pid"),
                    F.coalesce(F.lag("out").over(wp), F.last("out").over(wall)).alias("prev_out"))
     return (ev.filter((F.col("out") == 0) & (F.col("prev_out") == 1))
-            .select("g", "pid", F.col("prev_pid").alias("nxt")))
+            .select("g", "pid", F.col("prev_pid").alias("nxt"), "x", "y"))
 
 
-def _jump_rounds(links: DataFrame) -> int:
-    """Rounds needed so that a jump span of 2**rounds covers the longest cycle."""
-    longest = links.groupBy("g").count().agg(F.max("count")).first()[0] or 1
-    return max(1, math.ceil(math.log2(longest)))
+def follow_links(pid: np.ndarray, nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order pieces by the links among them: (closed, name, ahead) for each piece.
+
+    A ring that lies wholly among them is closed and named after its smallest piece.  Other pieces form
+    runs, named after their last piece, whose successor isn't here.  ``ahead`` is how many links lead
+    from a piece to the one that names its ring or run.
+    """
+    order = np.argsort(pid)
+    at = order[np.minimum(np.searchsorted(pid, nxt, sorter=order), len(pid) - 1)]
+    last = pid[at] != nxt
+    step = np.where(last, np.arange(len(pid)), at)
+    end, to_end = step, (~last).astype(np.int64)
+    smallest, to_smallest = pid, np.zeros(len(pid), np.int64)
+    for k in range(len(pid).bit_length()):
+        to_end, end = to_end + to_end[end], end[end]
+        nearer = smallest[step] < smallest
+        to_smallest = np.where(nearer, to_smallest[step] + (1 << k), to_smallest)
+        smallest, step = np.where(nearer, smallest[step], smallest), step[step]
+    run = last[end]
+    return ~run, np.where(run, pid[end], smallest), np.where(run, to_end, to_smallest)
 
 
 def order_cycles(links: DataFrame) -> DataFrame:
-    """(g, pid) -> (ring, pos): cycle leader (smallest pid) and position.
-
-    One pointer-jumping pass.  After round r every piece knows the smallest
-    pid among the 2**r pieces starting at itself and how far ahead that
-    piece lies; on a tie the nearer one is kept.  Once the span covers the
-    cycle, the smallest pid is the leader and the distance says where the
-    piece sits: the leader is at 0 and the piece just after it is the
-    farthest from it going forward.
+    """(pid, ring, pos): the ring of every piece of ``links`` (pid, nxt, x, y) and its place there."""
+    strips = max(1, math.ceil(links.count() / STRIP_PIECES))
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            pid, nxt = (np.concatenate([batch.column(k).to_numpy() for batch in held]) for k in (0, 1))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pid, nxt, *follow_links(pid, nxt))],
+                                             ["pid", "nxt", "closed", "ring", "ahead"])
+
+    strip = links.repartitionByRange(strips, "x", "y") if strips > 1 else links.coalesce(1)
+    found = materialize(strip.select("pid", "nxt").mapInArrow(order, "pid long, nxt long, closed boolean, ring long, ahead long"), "runs")
+    # The piece that names a ring comes first, then those with the longest way to it.
+    first = F.lit(-(1 << 62)).cast("long")
+    closed = found.where("closed").select("pid", "ring", F.when(F.col("ahead") == 0, first).otherwise(-F.col("ahead")).alias("pos"))
+    if strips == 1:
+        return closed
+    runs = found.where("not closed")
+    ends = runs.where("ahead = 0").select(F.col("ring").alias("run"), F.col("nxt").alias("start"))
+    along = _jump(materialize(ends.join(runs.select(F.col("pid").alias("start"), F.col("ring").alias("nxt")), "start")
+                              .select(F.col("run").alias("pid"), "nxt"), "run-links"))
+    turn = F.when(F.col("d") == 0, F.lit(1 << 30)).otherwise(F.col("d")).cast("long")
+    placed = along.select(F.col("pid").alias("run"), F.col("lab").alias("named"), turn.alias("turn"))
+    return closed.unionByName(runs.withColumnRenamed("ring", "run").join(placed, "run").select(
+        "pid", F.col("named").alias("ring"), (-F.col("turn") * F.lit(1 << 32) - F.col("ahead")).alias("pos")))
+
+
+def _jump(links: DataFrame) -> DataFrame:
+    """(pid, lab, d): the smallest pid of each cycle of ``links`` (pid, nxt), and how far ahead it lies.
+
+    After round r everyone knows the smallest pid among the 2**r that start at itself; on a tie the
+    nearer one is kept.  When a round changes nothing, the spans cover all cycles.
     """
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    rounds = _jump_rounds(links)
     cur = links.select("pid", "nxt", F.col("pid").alias("lab"), F.lit(0).cast("long").alias("d"))
-    for i in range(rounds):
-        span = F.lit(1 << i).cast("long")
+    span = 1
+    while True:
         nb = cur.select(F.col("pid").alias("b_pid"), F.col("nxt").alias("b_nxt"), F.col("lab").alias("b_lab"),
                         F.col("d").alias("b_d"))
         nearer = F.col("b_lab") < F.col("lab")
-        cur = (cur.join(nb, F.col("nxt") == F.col("b_pid"))
-               .select("pid", F.col("b_nxt").alias("nxt"), F.least("lab", "b_lab").alias("lab"),
-                       F.when(nearer, span + F.col("b_d")).otherwise(F.col("d")).alias("d")))
-        cur = materialize(cur, "jump")
-    pos = F.when(F.col("d") == 0, F.lit(0)).otherwise(F.lit(1 << 62) - F.col("d"))
-    return cur.select("pid", F.col("lab").alias("ring"), pos.cast("long").alias("pos"))
+        cur = materialize(cur.join(nb, F.col("nxt") == F.col("b_pid"))
+                          .select("pid", F.col("b_nxt").alias("nxt"), F.least("lab", "b_lab").alias("lab"),
+                                  F.when(nearer, F.lit(span).cast("long") + F.col("b_d")).otherwise(F.col("d")).alias("d"),
+                                  nearer.alias("moved")), "jump")
+        if cur.where("moved").isEmpty():
+            return cur.select("pid", "lab", "d")
+        span *= 2
 
 
 def split_at_touching_points(pieces: DataFrame, links: DataFrame, order: DataFrame, tol: float = LINK_TOL) -> DataFrame:
@@ -188,7 +231,7 @@ def split_at_touching_points(pieces: DataFrame, links: DataFrame, order: DataFra
     touched = swaps.select("ring").distinct()
     again = (links.join(order.join(touched, "ring", "left_semi").select("pid"), "pid", "left_semi")
              .join(swaps.select("nxt", "turned"), "nxt", "left")
-             .select("g", "pid", F.coalesce("turned", "nxt").alias("nxt")))
+             .select("g", "pid", F.coalesce("turned", "nxt").alias("nxt"), "x", "y"))
     return order.join(touched, "ring", "left_anti").select("pid", "ring", "pos").unionByName(order_cycles(materialize(again, "turned-links")))
 
 

@@ -1,7 +1,11 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from geoslab.functions.geometry import planar_area, shear_geom
 from geoslab.operators.overlay import SHEAR
+from geoslab.operators import rings as rings_module
 from geoslab.operators.rings import assemble, boundary_pieces
 from geoslab.operators.slabs import decompose
 from helpers import layer, rect
@@ -79,3 +83,19 @@ def test_a_gap_that_touches_the_outside_at_a_corner_is_a_hole(spark):
     r = _dissolve_one(spark, cells)
     assert (r.n_polygons, r.n_holes) == (1, 1)
     assert abs(r.a - 7.0) < 1e-6
+
+
+@pytest.mark.parametrize("strip_pieces", [1, 7, 50, 1000])
+def test_rings_are_in_order_however_the_map_is_cut(spark, monkeypatch, strip_pieces):
+    draw = random.Random(strip_pieces)
+    ids, rings, links = draw.sample(range(10_000), 300), [], []
+    for size in (1, 2, 3, 60, 100, 134):
+        rings.append([ids.pop() for _ in range(size)])
+        links += [(pid, rings[-1][(k + 1) % size], draw.random(), draw.random()) for k, pid in enumerate(rings[-1])]
+    monkeypatch.setattr(rings_module, "STRIP_PIECES", strip_pieces)
+    found = {}
+    for r in rings_module.order_cycles(spark.createDataFrame(links, "pid long, nxt long, x double, y double")).collect():
+        found.setdefault(r.ring, []).append((r.pos, r.pid))
+    assert len(found) == len(rings)
+    turned = {tuple(ring[k:] + ring[:k]) for ring in rings for k in range(len(ring))}
+    assert {tuple(pid for _, pid in sorted(members)) for members in found.values()} <= turned
