@@ -399,3 +399,9 @@ def zone_map_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         coverage.map_faults(valid.where(F.col("snapshot_year") == year), "zone_id")
         .select(F.lit(year).alias("snapshot_year"), "kind", "zone_a", "zone_b", "area_ha", "geom") for year in years or [ZONE_MAP_YEAR]])
+
+
+def plot_estate_status(spark: SparkSession, data_dir: str, plots: DataFrame) -> DataFrame:
+    """The zone of the current map and the releases that hold each of ``plots`` (plot_id, lon, lat)."""
+    from geoslab.plans import plots as P
+    return P.plot_estate_status(plots, T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir))
