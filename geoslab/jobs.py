@@ -405,3 +405,9 @@ def plot_estate_status(spark: SparkSession, data_dir: str, plots: DataFrame) ->
     """The zone of the current map and the releases that hold each of ``plots`` (plot_id, lon, lat)."""
     from geoslab.plans import plots as P
     return P.plot_estate_status(plots, T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir))
+
+
+def estate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estate, other and released land on the 10 km grid."""
+    from geoslab.plans import grid
+    return grid.estate_grid(T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir))
