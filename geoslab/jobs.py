@@ -411,3 +411,17 @@ def estate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estate, other and released land on the 10 km grid."""
     from geoslab.plans import grid
     return grid.estate_grid(T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir))
+
+
+def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
+    """Both zone maps and the district map with fewer vertices, for display.
+
+    The tolerance in degrees is about a pixel where the whole country is 2000 pixels wide.
+    ``map`` is the year of a zone map, 0 for the districts.
+    """
+    from geoslab.operators.simplify import simplify_map
+    from geoslab.plans import ingest
+    valid = ingest.with_status(T.read_zones(spark, data_dir)).where("status = 'ok'")
+    features = (valid.select(F.col("snapshot_year").alias("layer"), F.col("zone_id").alias("fid"), "geom")
+                .unionByName(T.read_districts(spark, data_dir).select(F.lit(0).alias("layer"), F.col("district_code").alias("fid"), "geom")))
+    return simplify_map(features, tolerance).select(F.col("layer").alias("map"), F.col("fid").alias("feature_id"), "geom")
