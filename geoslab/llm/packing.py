@@ -17,6 +17,8 @@ SEQUENCE = 2048
 #: Piece lengths are planned in steps of this many tokens; a piece leaves less than a step unused.
 STEP = 16
 END_ID = 1
+#: The vocabulary's one special token, which its rank file leaves out.
+SPECIAL_TEXT, SPECIAL_ID = "<|endoftext|>", 50256
 #: Columns stop entering when the plan is within this share of the best (or within one sequence), when
 #: STALLED columns have saved less than this share, or after MOST_COLUMNS.
 GAP = 5e-4
@@ -27,7 +29,7 @@ RANKED_ROWS = 100_000
 
 def token_pieces(documents: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens): each document's ids and an end id, cut at multiples of ``sequence``."""
-    end = np.array([END_ID], "<u4").tobytes()
+    end, special = (np.array([x], "<u4").tobytes() for x in (END_ID, SPECIAL_ID))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,7 +38,7 @@ def token_pieces(documents: DataFrame, ranks_file: str, sequence: int = SEQUENCE
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+                ids = special.join(map(encode, (text.as_py() or "").split(SPECIAL_TEXT))) + end
                 total = len(ids) // 4
                 rows += [(doc_id, at, min(sequence, total - at), zlib.crc32(ids[4 * at:4 * (at + sequence)]), total)
                          for at in range(0, total, sequence)]

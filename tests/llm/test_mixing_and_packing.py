@@ -31,7 +31,6 @@ def test_poisson_table_has_the_stated_mean():
 
 def test_every_token_is_packed_once(documents, rows, empty, vocabularies):
     tokenizer = Tokenizer.from_file(os.path.join(vocabularies, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     ids = {r[0]: np.array([*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, packing.END_ID], "<u4") for r in rows}
     ranks = os.path.join(vocabularies, "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(documents, ranks).toPandas()
