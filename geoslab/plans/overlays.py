@@ -199,13 +199,17 @@ def zone_province_check(zones: DataFrame, districts: DataFrame, tile_size: float
 
 
 def palm_area_by_district(releases: DataFrame, districts: DataFrame, tile_size: float | None = None) -> DataFrame:
-    """Palm release area cut along district boundaries."""
+    """Palm release area cut along district boundaries.
+
+    A release counts for a district from a hundredth of a square metre on; districts without any are left out.
+    """
     palm = releases.filter(A.is_palm(F.col("commodity")) & F.col("geom").isNotNull())
     d = two_layer_overlay(districts, "district_code", palm, "release_id", tile_size, shared_only=True)
     pairs = overlay_table(d, "district_code", "release_id").filter(
         (F.col("district_code") >= 0) & (F.col("release_id") >= 0))
-    agg = pairs.groupBy("district_code").agg(F.sum("area_ha").alias("palm_ha"),
-                                             F.countDistinct("release_id").alias("n_releases"))
+    agg = (pairs.groupBy("district_code").agg(F.sum("area_ha").alias("palm_ha"),
+                                              F.count_if(F.col("area_ha") >= O.MIN_PIECE_HA).alias("n_releases"))
+           .filter("n_releases > 0"))
     return (agg.join(districts.select("district_code", "prov_code"), "district_code")
             .select("district_code", "prov_code", "palm_ha", "n_releases"))
 
