@@ -119,7 +119,10 @@ def labelled_boundary_pieces(labels: DataFrame, d: Decomposition) -> DataFrame:
 
 
 def link_pieces(pieces: DataFrame, tol: float = LINK_TOL) -> DataFrame:
-    """Successor of every boundary piece, and where the two meet: (g, pid, nxt, x, y)."""
+    """Successor of every boundary piece, and where the two meet: (g, pid, nxt, x, y, busy).
+
+    ``busy`` marks points where more than one piece of the group begins.
+    """
     two_pi = 2 * math.pi
     starts = pieces.select("g", "pid", F.col("xs").alias("x"), F.col("ys").alias("y"),
                            F.lit(1).alias("out"), F.pmod(F.col("ang_out"), F.lit(two_pi)).alias("ang"))
@@ -133,9 +136,10 @@ def link_pieces(pieces: DataFrame, tol: float = LINK_TOL) -> DataFrame:
     wall = wp.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ev = ev.select("g", "pid", "out", "x", "y",
                    F.coalesce(F.lag("pid").over(wp), F.last("pid").over(wall)).alias("prev_pid"),
-                   F.coalesce(F.lag("out").over(wp), F.last("out").over(wall)).alias("prev_out"))
+                   F.coalesce(F.lag("out").over(wp), F.last("out").over(wall)).alias("prev_out"),
+                   (F.sum("out").over(wall) > 1).alias("busy"))
     return (ev.filter((F.col("out") == 0) & (F.col("prev_out") == 1))
-            .select("g", "pid", F.col("prev_pid").alias("nxt"), "x", "y"))
+            .select("g", "pid", F.col("prev_pid").alias("nxt"), "x", "y", "busy"))
 
 
 def follow_links(pid: np.ndarray, nxt: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -215,8 +219,11 @@ def split_at_touching_points(pieces: DataFrame, links: DataFrame, order: DataFra
     comes out as part of the shell.  Between two visits such a ring is closed in itself, so the piece
     that arrives at a visit is linked to the one that left at the visit before.
     """
+    busy = links.where("busy").select(F.col("nxt").alias("pid"))
+    if busy.isEmpty():
+        return order
     along = Window.partitionBy("g", "ring", "xs").orderBy("ys")
-    v = pieces.join(order, "pid").select("g", "ring", "pos", "pid", "xs", "ys")
+    v = pieces.join(busy, "pid", "left_semi").join(order, "pid").select("g", "ring", "pos", "pid", "xs", "ys")
     v = v.withColumn("new", F.coalesce((F.col("ys") - F.lag("ys").over(along) > tol).cast("int"), F.lit(1)))
     v = v.withColumn("pt", F.sum("new").over(along.rowsBetween(Window.unboundedPreceding, 0)))
     visits = Window.partitionBy("g", "ring", "xs", "pt")
