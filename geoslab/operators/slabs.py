@@ -16,6 +16,11 @@ few x-intervals of odd parity (XOR of intervals), so a tile deep inside a
 large polygon stays cheap.  Edge parts above a tile never change parity
 inside it and are dropped.
 
+Tiles start at one size, chosen from the map's average density.  Where a map is
+dense, tiles are quartered until none holds more than a set number of edges, as
+the search for crossings compares the edges of a tile with one another.  A tile
+is named by its lower left corner, counted in the smallest tiles there can be.
+
 Inputs are planar (projected metres).  Callers shear the plane slightly
 (``x' = x + k*y``, area-preserving) so that no edge is vertical; slab cuts
 then never carry boundary, which keeps ring assembly purely combinatorial.
@@ -24,6 +29,7 @@ then never carry boundary, which keeps ring assembly purely combinatorial.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +38,13 @@ from geoslab.session import checkpoint_dir, materialize
 
 FLOOR = 0
 REAL = 1
+#: A tile can be halved this often in each direction; ``cx`` and ``cy`` count tiles of the smallest size.
+HALVINGS = 6
+TILE_UNITS = 1 << HALVINGS
+#: Tiles with more edges than this are quartered.
+MOST_EDGES = 400
+TILE = ["cx", "cy"]
+EDGE = ["layer", "fid", "eid", "xa", "ya", "xb", "yb"]
 
 
 @dataclass(frozen=True)
@@ -88,23 +101,17 @@ def edges(features: DataFrame) -> DataFrame:
                     F.when(left, bx).otherwise(ax).alias("xb"), F.when(left, by).otherwise(ay).alias("yb")))
 
 
-def _tile_pieces(e: DataFrame, size: float) -> DataFrame:
-    """Clip each edge to the tiles it matters in.
+def _clip(parts: DataFrame, unit: float) -> DataFrame:
+    """Cut each part [s0, s1] of an edge to the tile (cx, cy, side) it is sent to.
 
-    Returns rows (cx, cy, layer, fid, eid, xa..yb, kind, s0, s1): kind 1 is the
+    Returns rows (cx, cy, side, layer, fid, eid, xa..yb, kind, s0, s1): kind 1 is the
     part of the edge inside the tile's y range over [s0, s1]; kind 0 is the
     part below the tile, clamped onto its floor.
     """
-    T = F.lit(size)
-    c0 = F.floor(F.col("xa") / T).cast("int")
-    c1 = (F.ceil(F.col("xb") / T) - 1).cast("int")
-    r0 = F.floor(F.least("ya", "yb") / T).cast("int")
-    r1 = F.floor(F.col("fy1") / T).cast("int")
-    t = (e.select("*", F.explode(F.sequence(c0, F.greatest(c0, c1))).alias("cx"))
-         .select("*", F.explode(F.sequence(r0, F.greatest(r0, r1))).alias("cy")))
-    tx0, tx1 = F.col("cx") * T, (F.col("cx") + 1) * T
-    ty0, ty1 = F.col("cy") * T, (F.col("cy") + 1) * T
-    xl, xr = F.greatest(F.col("xa"), tx0), F.least(F.col("xb"), tx1)
+    u, side = F.lit(unit), F.col("side")
+    tx0, tx1 = F.col("cx") * u, (F.col("cx") + side) * u
+    ty0, ty1 = F.col("cy") * u, (F.col("cy") + side) * u
+    xl, xr = F.greatest(F.col("s0"), tx0), F.least(F.col("s1"), tx1)
     ya, yb = F.col("ya"), F.col("yb")
     up, down = yb > ya, yb < ya
     in_lo = (F.when(up, F.greatest(xl, _xat(ty0))).when(down, F.greatest(xl, _xat(ty1))).otherwise(xl))
@@ -113,27 +120,74 @@ def _tile_pieces(e: DataFrame, size: float) -> DataFrame:
     bl_lo = F.when(down, F.greatest(xl, _xat(ty0))).otherwise(xl)
     bl_hi = F.when(up, F.least(xr, _xat(ty0))).otherwise(xr)
     bl_ok = F.when(up | down, bl_lo < bl_hi).otherwise((ya < ty0) & (xl < xr))
-    parts = F.filter(F.array(
+    kinds = F.filter(F.array(
         F.struct(F.lit(REAL).alias("kind"), in_lo.alias("s0"), in_hi.alias("s1"), in_ok.alias("ok")),
         F.struct(F.lit(FLOOR).alias("kind"), bl_lo.alias("s0"), bl_hi.alias("s1"), bl_ok.alias("ok"))),
         lambda p: p["ok"])
-    return (t.filter(xl < xr)
-            .select("cx", "cy", "layer", "fid", "eid", "xa", "ya", "xb", "yb", F.explode(parts).alias("p"))
-            .select("cx", "cy", "layer", "fid", "eid", "xa", "ya", "xb", "yb",
-                    F.col("p.kind").alias("kind"), F.col("p.s0").alias("s0"), F.col("p.s1").alias("s1")))
+    return (parts.filter(xl < xr).select(*TILE, "side", *EDGE, F.explode(kinds).alias("p"))
+            .select(*TILE, "side", *EDGE, "p.kind", "p.s0", "p.s1"))
+
+
+def _tile_pieces(e: DataFrame, size: float) -> DataFrame:
+    """Clip each edge to the tiles of one size that it matters in, see :func:`_clip`."""
+    T = F.lit(size)
+    c0 = F.floor(F.col("xa") / T)
+    c1 = F.ceil(F.col("xb") / T) - 1
+    r0 = F.floor(F.least("ya", "yb") / T)
+    r1 = F.floor(F.col("fy1") / T)
+    t = (e.select(*EDGE, r0.alias("r0"), r1.alias("r1"), F.explode(F.sequence(c0, F.greatest(c0, c1))).alias("i"))
+         .select(*EDGE, "i", F.explode(F.sequence("r0", F.greatest("r0", "r1"))).alias("j")))
+    return _clip(t.select((F.col("i") * TILE_UNITS).alias("cx"), (F.col("j") * TILE_UNITS).alias("cy"), F.lit(TILE_UNITS).alias("side"),
+                          *EDGE, F.col("xa").alias("s0"), F.col("xb").alias("s1")), size / TILE_UNITS)
+
+
+def _quarter(pieces: DataFrame, unit: float) -> DataFrame:
+    """The pieces of some tiles, cut to the quarters of these; ``px`` and ``py`` name the tile before."""
+    half = (F.col("side") / 2).cast("int")
+    corners = F.array(*[F.struct((F.col("cx") + i * half).alias("cx"), (F.col("cy") + j * half).alias("cy")) for i in (0, 1) for j in (0, 1)])
+    sent = (pieces.select(F.explode(corners).alias("c"), half.alias("side"), *EDGE, "s0", "s1")
+            .select("c.cx", "c.cy", "side", *EDGE, "s0", "s1"))
+    size = 2 * F.col("side")
+    return _clip(sent, unit).select("*", (F.floor(F.col("cx") / size) * size).alias("px"), (F.floor(F.col("cy") / size) * size).alias("py"))
+
+
+def _split_dense(pieces: DataFrame, unit: float, most_edges: int) -> DataFrame:
+    """Quarter tiles again and again until none has more than ``most_edges`` edges.
+
+    A tile stays whole if its quarters would need more comparisons than it does, as where many
+    features share one outline.  Each turn works on the tiles of the turn before that are still too full.
+    """
+    def crowded(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("kind") == REAL).groupBy(*TILE).agg(F.count("*").alias("n")).where(F.col("n") > most_edges)
+
+    settled, open_tiles = [], pieces
+    for _ in range(HALVINGS):
+        full = materialize(crowded(open_tiles), "full-tiles")
+        if full.isEmpty():
+            break
+        quarters = materialize(_quarter(open_tiles.join(full, TILE, "left_semi"), unit), "tile-quarters")
+        after = (quarters.where(F.col("kind") == REAL).groupBy(*TILE, "px", "py").agg(F.count("*").alias("m"))
+                 .groupBy(F.col("px").alias("cx"), F.col("py").alias("cy")).agg(F.sum(F.col("m") * F.col("m")).alias("cost")))
+        split = materialize(full.join(after, TILE).where(F.col("cost") <= 1.1 * F.col("n") * F.col("n")).select(*TILE), "split-tiles")
+        settled.append(open_tiles.join(split, TILE, "left_anti"))
+        open_tiles = (quarters.join(split.withColumnsRenamed({"cx": "px", "cy": "py"}), ["px", "py"], "left_semi")
+                      .select(*pieces.columns))
+    if not settled:
+        return pieces
+    return materialize(reduce(DataFrame.unionByName, settled, open_tiles).repartition(*TILE), "split-edges")
 
 
 def _floor_intervals(pieces: DataFrame) -> DataFrame:
     """Per tile and feature, the x-intervals where the parity below is odd."""
     toggles = (pieces.filter(F.col("kind") == FLOOR)
-               .select("cx", "cy", "layer", "fid", F.explode(F.array("s0", "s1")).alias("x"))
-               .groupBy("cx", "cy", "layer", "fid", "x").agg(F.count(F.lit(1)).alias("n"))
+               .select("cx", "cy", "side", "layer", "fid", F.explode(F.array("s0", "s1")).alias("x"))
+               .groupBy("cx", "cy", "side", "layer", "fid", "x").agg(F.count(F.lit(1)).alias("n"))
                .filter(F.col("n") % 2 == 1))
     w = Window.partitionBy("cx", "cy", "layer", "fid").orderBy("x")
-    return (toggles.select("cx", "cy", "layer", "fid", "x", F.row_number().over(w).alias("rn"),
+    return (toggles.select("cx", "cy", "side", "layer", "fid", "x", F.row_number().over(w).alias("rn"),
                            F.lead("x").over(w).alias("x1"))
             .filter((F.col("rn") % 2 == 1) & F.col("x1").isNotNull())
-            .select("cx", "cy", "layer", "fid", F.lit(-1).cast("long").alias("eid"),
+            .select("cx", "cy", "side", "layer", "fid", F.lit(-1).cast("long").alias("eid"),
                     F.lit(None).cast("double").alias("xa"), F.lit(None).cast("double").alias("ya"),
                     F.lit(None).cast("double").alias("xb"), F.lit(None).cast("double").alias("yb"),
                     F.lit(FLOOR).alias("kind"), F.col("x").alias("s0"), F.col("x1").alias("s1")))
@@ -164,32 +218,36 @@ def _crossings(real: DataFrame) -> DataFrame:
             .select("cx", "cy", F.least(F.greatest(x, F.col("lo")), F.col("hi")).alias("x")))
 
 
-def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_only: bool = False) -> Decomposition:
+def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_only: bool = False,
+              most_edges: int = MOST_EDGES) -> Decomposition:
     """Trapezoids of the overlay of every feature in ``features``.
 
     ``features``: (layer int, fid long, geom) in planar units.  ``tol`` merges
     edges closer than it inside a slab into one level (shared borders that
-    were digitised twice).  ``shared_only`` leaves out tiles that only one layer
-    reaches, for callers that ask where layers overlap.
+    were digitised twice).  ``shared_only`` leaves out tiles that layer 1 does not
+    reach, for callers that ask where it overlaps layer 0.  Tiles with more than
+    ``most_edges`` edges are divided.
     """
     T = float(tile_size)
+    unit = T / TILE_UNITS
     spark = features.sparkSession
     checkpoint_dir(spark)
     features = features.repartition("layer", "fid")
+    pieces = _tile_pieces(edges(features), T)
+    if shared_only:
+        reached = _tile_pieces(edges(features.where("layer = 1")), T).select(*TILE).distinct()
+        pieces = pieces.join(materialize(reached, "shared-tiles"), TILE, "left_semi")
     # Everything below is keyed by tile: partition once and cut the lineage,
     # since the clipped edges feed five branches.
-    pieces = materialize(_tile_pieces(edges(features), T).repartition("cx", "cy"), "tile-edges")
-    if shared_only:
-        shared = pieces.groupBy("cx", "cy").agg(F.min("layer").alias("a"), F.max("layer").alias("b")).filter("a != b")
-        pieces = materialize(pieces.join(shared.select("cx", "cy"), ["cx", "cy"], "left_semi"), "shared-tiles")
+    pieces = _split_dense(materialize(pieces.repartition(*TILE), "tile-edges"), unit, most_edges)
     real = pieces.filter(F.col("kind") == REAL)
     segs = real.unionByName(_floor_intervals(pieces))
 
     cuts = (segs.select("cx", "cy", "s0").withColumnRenamed("s0", "x")
             .unionByName(segs.select("cx", "cy", F.col("s1").alias("x")))
             .unionByName(_crossings(real))
-            .unionByName(segs.select("cx", "cy", (F.col("cx") * F.lit(T)).alias("x")))
-            .unionByName(segs.select("cx", "cy", ((F.col("cx") + 1) * F.lit(T)).alias("x"))))
+            .unionByName(segs.select("cx", "cy", (F.col("cx") * F.lit(unit)).alias("x")))
+            .unionByName(segs.select("cx", "cy", ((F.col("cx") + F.col("side")) * F.lit(unit)).alias("x"))))
     cut_arrays = cuts.groupBy("cx", "cy").agg(F.array_sort(F.collect_set("x")).alias("cuts"))
 
     s = segs.join(cut_arrays, ["cx", "cy"])
@@ -198,8 +256,8 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_o
     s = s.select("*", F.explode(F.sequence(k0, F.greatest(k0, k1 - 1))).alias("k")).filter(k0 < k1)
     x0 = F.element_at("cuts", F.col("k"))
     x1 = F.element_at("cuts", F.col("k") + 1)
-    ty0 = F.col("cy") * F.lit(T)
-    s = s.select("cx", "cy", "k", "layer", "fid", "eid", "kind", "xa", "ya", "xb", "yb",
+    ty0 = F.col("cy") * F.lit(unit)
+    s = s.select("cx", "cy", "side", "k", "layer", "fid", "eid", "kind", "xa", "ya", "xb", "yb",
                  x0.alias("x0"), x1.alias("x1"))
     s = s.select("*",
                  F.when(F.col("kind") == FLOOR, ty0).otherwise(_yat(F.col("x0"))).alias("yl"),
@@ -210,7 +268,7 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_o
                  F.lag("yr").over(wslab).alias("pyr"))
     new = (F.col("pk").isNull() | (F.col("pk") != F.col("kind"))
            | (F.abs(F.col("yl") - F.col("pyl")) > tol) | (F.abs(F.col("yr") - F.col("pyr")) > tol))
-    s = s.select("cx", "cy", "k", "layer", "fid", "eid", "kind", "xa", "ya", "xb", "yb", "x0", "x1", "yl", "yr",
+    s = s.select("cx", "cy", "side", "k", "layer", "fid", "eid", "kind", "xa", "ya", "xb", "yb", "x0", "x1", "yl", "yr",
                  F.sum(new.cast("int")).over(wslab.rowsBetween(Window.unboundedPreceding, 0)).alias("level"))
     s = s.withColumn("top", F.max("level").over(Window.partitionBy("cx", "cy", "k")) + 1)
     s = materialize(s, "slab-levels")
@@ -218,9 +276,9 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_o
     # Trapezoid t lies between level t and level t+1; the top level is the tile ceiling.
     lv = (s.groupBy("cx", "cy", "k", "level")
           .agg(F.first("x0").alias("x0"), F.first("x1").alias("x1"), F.min("yl").alias("yl"),
-               F.min("yr").alias("yr"), F.first("top").alias("top"), F.min("kind").alias("kind")))
+               F.min("yr").alias("yr"), F.first("top").alias("top"), F.min("kind").alias("kind"), F.first("side").alias("side")))
     wl = Window.partitionBy("cx", "cy", "k").orderBy("level")
-    ty1 = (F.col("cy") + 1) * F.lit(T)
+    ty1 = (F.col("cy") + F.col("side")) * F.lit(unit)
     traps = lv.select("cx", "cy", "k", F.col("level").alias("t"), "x0", "x1", F.col("kind").alias("bottom_kind"),
                       F.col("yl").alias("ylb"), F.col("yr").alias("yrb"),
                       F.coalesce(F.lead("yl").over(wl), ty1).alias("ylt"),

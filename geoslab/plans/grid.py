@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from geoslab.functions.attributes import estate_flag
 from geoslab.functions.geometry import SQ_M_PER_HA, map_vertices, project_geom
 from geoslab.operators.overlay import MIN_PIECE_HA
-from geoslab.operators.slabs import decompose, suggest_tile_size
+from geoslab.operators.slabs import TILE_UNITS, decompose, suggest_tile_size
 
 CELL_M = 10_000.0
 #: Metres around the equator, rounded up: layers are laid out side by side this far apart.
@@ -30,8 +30,8 @@ def covered_hectares(features: DataFrame, cell: float = CELL_M) -> DataFrame:
     d = decompose(moved, tile)
     place = ["cx", "cy", "k", "t"]
     ground = d.cover.select(*place, "layer").distinct().join(d.traps.select(*place, "area").where("area > 0"), place)
-    return (ground.groupBy((F.floor(F.col("cx") / parts) - F.col("layer") * apart).cast("int").alias("cell_x"),
-                           F.floor(F.col("cy") / parts).cast("int").alias("cell_y"), "layer")
+    return (ground.groupBy((F.floor(F.col("cx") / (parts * TILE_UNITS)) - F.col("layer") * apart).cast("int").alias("cell_x"),
+                           F.floor(F.col("cy") / (parts * TILE_UNITS)).cast("int").alias("cell_y"), "layer")
             .agg(F.least(F.sum("area"), F.lit(cell * cell)).alias("m2"))
             .select("cell_x", "cell_y", "layer", (F.col("m2") / SQ_M_PER_HA).alias("ha")))
 

@@ -108,3 +108,23 @@ def test_random_star_polygons_match_jts(spark):
         for b, gb in jr.items():
             expected = ga.intersection(gb).getArea()
             assert got.get((a, b), 0.0) == pytest.approx(expected, abs=1e-6)
+
+
+def test_dense_tiles_are_divided_and_areas_stay(spark):
+    # A town of small plots in the corner of a wide map, and forty releases with the same outline.
+    rng = random.Random(5)
+    zones = {0: [[rect(0, 0, 6400, 6400), rect(300, 300, 700, 700)]]}
+    zones |= {1 + 20 * i + j: [[_star(rng, 310 + 19 * i, 310 + 19 * j, 9, 6)]] for i in range(20) for j in range(20)}
+    releases = {k: [[rect(200, 350, 620, 5000)]] for k in range(40)}
+    features = _planar(spark, zones, releases)
+    whole, divided = (decompose(features, 3200.0, most_edges=n) for n in (10**9, 150))
+
+    def fullest(d):
+        tiles = d.segments.where("kind = 1").groupBy("cx", "cy").agg(F.countDistinct("layer", "fid", "eid").alias("n"))
+        return tiles.agg(F.max("n")).first()[0]
+
+    assert fullest(whole) > 2400 and fullest(divided) <= 150
+    a, b = ({(r.a_id, r.b_id): r.area_ha * 1e4 for r in overlay_areas(d).collect()} for d in (whole, divided))
+    big = {k for k, v in a.items() if v > 1e-3}
+    assert big == {k for k, v in b.items() if v > 1e-3} and len(big) > 4000
+    assert {k: b[k] for k in big} == pytest.approx({k: a[k] for k in big}, abs=1e-3)
