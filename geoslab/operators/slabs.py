@@ -279,7 +279,7 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_o
                F.min("yr").alias("yr"), F.first("top").alias("top"), F.min("kind").alias("kind"), F.first("side").alias("side")))
     wl = Window.partitionBy("cx", "cy", "k").orderBy("level")
     ty1 = (F.col("cy") + F.col("side")) * F.lit(unit)
-    traps = lv.select("cx", "cy", "k", F.col("level").alias("t"), "x0", "x1", F.col("kind").alias("bottom_kind"),
+    traps = lv.select("cx", "cy", "side", "k", F.col("level").alias("t"), "x0", "x1", F.col("kind").alias("bottom_kind"),
                       F.col("yl").alias("ylb"), F.col("yr").alias("yrb"),
                       F.coalesce(F.lead("yl").over(wl), ty1).alias("ylt"),
                       F.coalesce(F.lead("yr").over(wl), ty1).alias("yrt"),

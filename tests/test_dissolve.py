@@ -99,3 +99,16 @@ def test_rings_are_in_order_however_the_map_is_cut(spark, monkeypatch, strip_pie
     assert len(found) == len(rings)
     turned = {tuple(ring[k:] + ring[:k]) for ring in rings for k in range(len(ring))}
     assert {tuple(pid for _, pid in sorted(members)) for members in found.values()} <= turned
+
+
+def test_shapes_run_on_over_tiles_of_different_size(spark):
+    # Small squares crowd one corner of a large one with a hole; its outline and theirs cross small and large tiles.
+    cells = [[rect(i, j, i + 0.7, j + 0.7)] for i in range(12) for j in range(12)]
+    frame = [[rect(-20, -20, 60, 60), rect(-10, -10, 50, 50)]]
+    feats = layer(spark, {i: [p] for i, p in enumerate(frame + cells)})
+    feats = feats.select("layer", "fid", shear_geom(F.col("geom"), SHEAR).alias("geom"))
+    d = decompose(feats, 41.0, most_edges=30)
+    assert d.traps.select("side").distinct().count() > 2
+    shapes = assemble(boundary_pieces(d.cover.select("cx", "cy", "k", "t", (F.col("fid") > 0).cast("int").alias("g")), d))
+    found = {r.g: (r.n_polygons, r.n_holes, r.a) for r in shapes.select("g", "n_polygons", "n_holes", planar_area(F.col("geom")).alias("a")).collect()}
+    assert found == {0: (1, 1, pytest.approx(2800, abs=1e-6)), 1: (144, 0, pytest.approx(144 * 0.49, abs=1e-6))}
