@@ -28,8 +28,7 @@ def covered_hectares(features: DataFrame, cell: float = CELL_M) -> DataFrame:
     tile, apart = cell / parts, math.ceil(WORLD_M / cell)
     moved = features.select("layer", "fid", map_vertices(F.col("geom"), lambda x, y: x + F.col("layer") * F.lit(apart * cell), lambda x, y: y).alias("geom"))
     d = decompose(moved, tile)
-    place = ["cx", "cy", "k", "t"]
-    ground = d.cover.select(*place, "layer").distinct().join(d.traps.select(*place, "area").where("area > 0"), place)
+    ground = d.ground.select("cx", "cy", F.explode(F.array_distinct(F.col("members.layer"))).alias("layer"), "area")
     return (ground.groupBy((F.floor(F.col("cx") / (parts * TILE_UNITS)) - F.col("layer") * apart).cast("int").alias("cell_x"),
                            F.floor(F.col("cy") / (parts * TILE_UNITS)).cast("int").alias("cell_y"), "layer")
             .agg(F.least(F.sum("area"), F.lit(cell * cell)).alias("m2"))
