@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from samples import prose
 from pyspark.sql import functions as F
@@ -112,6 +113,17 @@ def test_lines_with_one_letter_changed_are_near_equal(spark):
     assert all(r.kept == (r.doc_id % 2 == 0) for r in found)
 
 
+def test_shingles_of_many_lines_come_from_one_call(monkeypatch):
+    calls, one_call = [], lines.line_shingles
+    monkeypatch.setattr(lines, "line_shingles", lambda *given: calls.append(1) or one_call(*given))
+    column = [" ".join(prose(seed, 1 + seed % 9)).encode() for seed in range(300)] + [b"a", "漢字".encode(), b"-" * 40, b"abab" * 9]
+    found = [tuple(x.tolist()) for x in lines.shingle_sets(pa.array(column, pa.binary()))]
+    assert len(calls) == 1
+    assert found == [tuple(x.tolist()) for line in column for x in lines.shingle_sets(pa.array([line], pa.binary()))]
+    texts = [x.decode() for x in column]
+    assert [len(x) for x in found] == [len({x[k:k + 5] for k in range(max(1, len(x) - 4))}) for x in texts]
+
+
 def test_short_lines_and_lines_without_spaces_take_part(spark):
     # Notices made up for the test.
     texts = [(0, "All rights reserved.\nok\n \n版权所有翻印必究违者将被追究法律责任"), (1, "ok\nAll rights reserved.\n版权所有翻印必究违者将被追究法律责任")]
