@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoslab.functions.geometry import shear_geom
-from geoslab.operators.overlay import SHEAR, overlay_areas
+from geoslab.operators.overlay import SHEAR, decompose_layers, overlay_areas
 from geoslab.operators.slabs import decompose
 from helpers import layer, rect
 
@@ -128,3 +128,16 @@ def test_dense_tiles_are_divided_and_areas_stay(spark):
     big = {k for k, v in a.items() if v > 1e-3}
     assert big == {k for k, v in b.items() if v > 1e-3} and len(big) > 4000
     assert {k: b[k] for k in big} == pytest.approx({k: a[k] for k in big}, abs=1e-3)
+
+
+def test_copies_on_one_another_do_not_multiply_the_edges_dealt_out(spark):
+    def outline(x, y):
+        corners = [(x + 90 * math.cos(k / 6 * math.pi), y + 90 * math.sin(k / 6 * math.pi) + 0.1 * k) for k in range(12)]
+        return [[[{"x": a, "y": b} for a, b in [*corners, corners[0]]]]]
+
+    shapes = [outline(200.0 * i, 200.0 * j) for i in range(5) for j in range(5)]
+    schema = "layer int, fid long, geom array<array<array<struct<x:double,y:double>>>>"
+    once, often = (spark.createDataFrame([(0, 25 * copy + k, shape) for copy in range(n) for k, shape in enumerate(shapes)], schema) for n in (1, 60))
+    assert decompose_layers([often]).edges.count() <= 4 * 60 * 12 * len(shapes)
+    single, stacked = (decompose_layers([x]).ground.agg(F.sum("area")).first()[0] for x in (once, often))
+    assert abs(single - stacked) < 1e-6 * single
