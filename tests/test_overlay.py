@@ -138,6 +138,6 @@ def test_copies_on_one_another_do_not_multiply_the_edges_dealt_out(spark):
     shapes = [outline(200.0 * i, 200.0 * j) for i in range(5) for j in range(5)]
     schema = "layer int, fid long, geom array<array<array<struct<x:double,y:double>>>>"
     once, often = (spark.createDataFrame([(0, 25 * copy + k, shape) for copy in range(n) for k, shape in enumerate(shapes)], schema) for n in (1, 60))
-    assert decompose_layers([often]).edges.count() <= 4 * 60 * 12 * len(shapes)
-    single, stacked = (decompose_layers([x]).ground.agg(F.sum("area")).first()[0] for x in (once, often))
+    assert decompose_layers([often], areas_only=True).edges.count() <= 4 * 60 * 12 * len(shapes)
+    single, stacked = (decompose_layers([x], areas_only=True).ground.agg(F.sum("area")).first()[0] for x in (once, often))
     assert abs(single - stacked) < 1e-6 * single
