@@ -9,6 +9,7 @@ from helpers import GEOM, rect, ring
 from pyspark.sql import functions as F
 
 from geoslab.functions.geometry import area_ha
+from geoslab.operators.overlay import decompose_layers, planar_layer
 from geoslab.plans import backcast, overlays
 
 
@@ -58,3 +59,13 @@ def test_palm_area_by_district(spark, releases, column_ha):
                                       f"district_code long, prov_code int, geom {GEOM}")
     found = {r.district_code: (r.prov_code, r.palm_ha / column_ha, r.n_releases) for r in overlays.palm_area_by_district(more, districts).collect()}
     assert found == {1101: (11, pytest.approx(2), 1), 1102: (11, pytest.approx(4), 3), 1201: (12, pytest.approx(0.05, rel=1e-4), 1)}
+
+
+def test_few_links_connect_zones_along_a_border(spark):
+    # Twenty made-up copies of two neighbours, a neighbour of the other kind, and one that lies apart.
+    rows = [(20 * side + k, 1001, strip(2 * side, 2 * side + 2)) for side in (0, 1) for k in range(20)]
+    zones = spark.createDataFrame([*rows, (40, 1007, strip(4, 6)), (41, 1001, strip(6, 8))], f"zone_id long, func_code int, geom {GEOM}")
+    found = {r.zone_id: (r.block_id, r.block_size) for r in backcast.estate_blocks(zones).collect()}
+    assert found == {k: (0, 40) for k in range(40)} | {40: (40, 1), 41: (41, 1)}
+    d = decompose_layers([planar_layer(zones.where("func_code = 1001"), 0, "zone_id")], areas_only=True)
+    assert d.neighbours.count() <= 2 * 40
