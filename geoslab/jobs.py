@@ -296,8 +296,7 @@ def release_self_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import backcast, overlays
     rel = T.read_releases(spark, data_dir)
-    pairs = materialize(overlays.release_self_overlaps(rel), "self-overlaps")
-    return backcast.release_overlap_clusters(rel, pairs)
+    return backcast.release_overlap_clusters(rel, overlays.overlap_links(rel))
 
 
 def estate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoslab.functions import attributes as A
-from geoslab.functions.geometry import area_ha
+from geoslab.functions.geometry import SQ_M_PER_HA, area_ha
 from geoslab.operators import overlay as O
 from geoslab.operators.shapes import group_shapes
 from geoslab.operators.slabs import Decomposition
@@ -233,13 +233,33 @@ def release_self_overlaps(releases: DataFrame, tile_size: float | None = None) -
     Ground is summed by the releases covering it, listed by id; their pairs are
     real overlaps, so what is emitted is the answer itself, spread over pieces.
     """
+    return _overlapping(_shared_ground(releases, tile_size))
+
+
+def _shared_ground(releases: DataFrame, tile_size: float | None) -> DataFrame:
     d = O.decompose_layers([O.planar_layer(releases, 0, "release_id")], tile_size, areas_only=True)
-    ids = O.ground_members(d).where(F.size("a_ids") > 1).select("area", "a_ids", F.posexplode("a_ids").alias("at", "release_a"))
+    return O.ground_members(d).where(F.size("a_ids") > 1).select("area", "a_ids")
+
+
+def _overlapping(ground: DataFrame) -> DataFrame:
+    ids = ground.select("area", "a_ids", F.posexplode("a_ids").alias("at", "release_a"))
     return (ids.select("area", "release_a", F.explode(F.slice("a_ids", F.col("at") + 2, F.size("a_ids"))).alias("release_b"))
-            .groupBy("release_a", "release_b").agg((F.sum("area") / F.lit(1e4)).alias("shared_ha"))
+            .groupBy("release_a", "release_b").agg((F.sum("area") / F.lit(SQ_M_PER_HA)).alias("shared_ha"))
             .filter(F.col("shared_ha") >= O.MIN_PIECE_HA))
 
 
+def overlap_links(releases: DataFrame, tile_size: float | None = None) -> DataFrame:
+    """(release_a, release_b): pairs of :func:`release_self_overlaps` that connect the same releases as all of them.
+
+    Releases over one piece of ground are each linked with the first of them.  Pieces too small to count are
+    summed by pair, as they may add up.
+    """
+    ground = materialize(_shared_ground(releases, tile_size), "shared-ground")
+    enough = F.col("area") / F.lit(SQ_M_PER_HA) >= O.MIN_PIECE_HA
+    links = ground.where(enough).select(F.col("a_ids")[0].alias("release_a"), F.explode(F.slice("a_ids", 2, F.size("a_ids"))).alias("release_b"))
+    return links.unionByName(_overlapping(ground.where(~enough)).select("release_a", "release_b")).distinct()
+
+
 ZONE_ATTRIBUTES = ("func_code", "prov_code", "decree_no", "decree_date", "remark")
 
 

@@ -61,6 +61,15 @@ def test_palm_area_by_district(spark, releases, column_ha):
     assert found == {1101: (11, pytest.approx(2), 1), 1102: (11, pytest.approx(4), 3), 1201: (12, pytest.approx(0.05, rel=1e-4), 1)}
 
 
+def test_few_links_connect_releases_that_lie_on_one_another(spark):
+    rows = [(k, strip(0, 2)) for k in range(30)] + [(30, strip(1, 4)), (31, strip(4, 6)), (32, strip(5, 7))]
+    releases = spark.createDataFrame(rows, f"release_id long, geom {GEOM}")
+    links = overlays.overlap_links(releases)
+    assert links.count() <= 32 < overlays.release_self_overlaps(releases).count()
+    found = {r.release_id: (r.cluster_id, r.cluster_size) for r in backcast.release_overlap_clusters(releases, links).collect()}
+    assert found == {k: (0, 31) for k in range(31)} | {31: (31, 2), 32: (31, 2)}
+
+
 def test_few_links_connect_zones_along_a_border(spark):
     # Twenty made-up copies of two neighbours, a neighbour of the other kind, and one that lies apart.
     rows = [(20 * side + k, 1001, strip(2 * side, 2 * side + 2)) for side in (0, 1) for k in range(20)]
