@@ -241,7 +241,7 @@ def estate_share_by_island_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def release_offmap_share(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.release_offmap_share(_zone_release(spark, data_dir), T.read_releases(spark, data_dir))
+    return overlays.release_offmap_share(_zone_release(spark, data_dir, pairs=False), T.read_releases(spark, data_dir))
 
 
 def release_province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def ground_members(d: Decomposition) -> DataFrame:
             .select("area", ids(0).alias("a_ids"), ids(1).alias("b_ids")))
 
 
+def under_both(a_ids: str, b_ids: str) -> Column:
+    """Whether ground lies under features of both layers."""
+    return (F.size(a_ids) > 0) & (F.size(b_ids) > 0)
+
+
 def pair_pieces(members: DataFrame) -> DataFrame:
     """Expand ground to (a_id, b_id) pieces; -1 marks an absent side."""
     none = F.array(F.lit(-1).cast("long"))
@@ -66,7 +71,13 @@ def pair_pieces(members: DataFrame) -> DataFrame:
             .filter((F.col("a_id") >= 0) | (F.col("b_id") >= 0)))
 
 
-def overlay_areas(d: Decomposition) -> DataFrame:
-    """(a_id, b_id, area_ha) of every overlay piece of two layers."""
-    return (pair_pieces(ground_members(d)).groupBy("a_id", "b_id")
+def overlay_areas(d: Decomposition, pairs: bool | None = None) -> DataFrame:
+    """(a_id, b_id, area_ha) of every overlay piece of two layers.
+
+    ``pairs`` keeps only ground under both layers (True) or under one of them (False), before pairs are listed.
+    """
+    ground = ground_members(d)
+    if pairs is not None:
+        ground = ground.where(under_both("a_ids", "b_ids") == F.lit(pairs))
+    return (pair_pieces(ground).groupBy("a_id", "b_id")
             .agg((F.sum("area") / F.lit(SQ_M_PER_HA)).alias("area_ha")))

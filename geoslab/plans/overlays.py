@@ -27,9 +27,9 @@ def two_layer_overlay(left: DataFrame, left_id: str, right: DataFrame, right_id:
                               tile_size, shared_only, areas_only)
 
 
-def overlay_table(d: Decomposition, left_name: str, right_name: str) -> DataFrame:
+def overlay_table(d: Decomposition, left_name: str, right_name: str, pairs: bool | None = None) -> DataFrame:
     """(left id, right id, area_ha); -1 on the side that is absent."""
-    return (O.overlay_areas(d)
+    return (O.overlay_areas(d, pairs)
             .select(F.col("a_id").alias(left_name), F.col("b_id").alias(right_name), "area_ha"))
 
 
@@ -42,22 +42,20 @@ def overlay_shapes(d: Decomposition, left_name: str, right_name: str, pairs: boo
     """Overlay rows with the shape of every piece in degrees.
 
     ``pairs`` keeps only the rows under both layers (True) or under one (False), before shapes are built."""
-    wanted = F.lit(True) if pairs is None else is_pair("a", "b") == F.lit(pairs)
+    wanted = F.lit(True) if pairs is None else O.under_both("a_ids", "b_ids") == F.lit(pairs)
     none = F.array(F.lit(NO_ID).cast("long"))
     mem = (d.cover.groupBy("cx", "cy", "k", "t")
            .agg(F.collect_list(F.when(F.col("layer") == 0, F.col("fid"))).alias("a_ids"),
-                F.collect_list(F.when(F.col("layer") == 1, F.col("fid"))).alias("b_ids")))
+                F.collect_list(F.when(F.col("layer") == 1, F.col("fid"))).alias("b_ids"))
+           .filter(wanted))
     mem = (mem.select("cx", "cy", "k", "t",
                       F.explode(F.when(F.size("a_ids") > 0, F.col("a_ids")).otherwise(none)).alias("a"), "b_ids")
            .select("cx", "cy", "k", "t", "a",
                    F.explode(F.when(F.size("b_ids") > 0, F.col("b_ids")).otherwise(none)).alias("b"))
-           .filter(((F.col("a") >= 0) | (F.col("b") >= 0)) & wanted)
+           .filter((F.col("a") >= 0) | (F.col("b") >= 0))
            .select("cx", "cy", "k", "t", F.struct("a", "b").alias("g")))
     shapes = group_shapes(mem, d).select(F.col("g.a").alias(left_name), F.col("g.b").alias(right_name), "geom")
-    areas = overlay_table(d, left_name, right_name)
-    if pairs is not None:
-        areas = areas.filter(is_pair(left_name, right_name) == F.lit(pairs))
-    return areas.join(shapes, [left_name, right_name], "left")
+    return overlay_table(d, left_name, right_name, pairs).join(shapes, [left_name, right_name], "left")
 
 
 def zone_release_overlay(zones: DataFrame, releases: DataFrame, with_geom: bool = True,
