@@ -204,8 +204,8 @@ def overlay_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def released_estate_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.released_estate_share(_zone_release(spark, data_dir, pairs=True), T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
-                                          T.read_releases(spark, data_dir), _lookup(spark, data_dir))
+    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir)
+    return overlays.released_estate_share(overlays.share_overlay(zones, rel), zones, rel, _lookup(spark, data_dir))
 
 
 def released_estate_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,52 @@ def zone_release_overlay(zones: DataFrame, releases: DataFrame, with_geom: bool
     if with_geom:
         return (overlay_shapes(d, "zone_id", "release_id", pairs).filter(large_enough)
                 .select("zone_id", "release_id", "area_ha", "geom"))
-    rows = overlay_table(d, "zone_id", "release_id").filter(large_enough)
-    return rows if pairs is None else rows.filter(is_pair("zone_id", "release_id") == F.lit(pairs))
+    return overlay_table(d, "zone_id", "release_id", pairs).filter(large_enough)
+
+
+def overlay_by_kind(d: Decomposition, left: DataFrame, left_id: str, left_kind: list[Column],
+                    right: DataFrame, right_id: str, right_kind: list[Column], least_ha: float = O.MIN_PIECE_HA) -> DataFrame:
+    """Areas of the pairs of an overlay, summed by the kinds of their features: (a_id, b_id, area_ha).
+
+    Features are of one kind when they are equal in the given columns; the least id of a kind stands for it, so
+    reports on these columns read the result like the overlay itself.  Where many features lie on one another,
+    their pairs grow with the square of their number; here each feature is counted by itself.  Only pairs that
+    share nothing but slivers are listed, as those of less than ``least_ha`` don't count.
+    """
+    def kinds(layer: int, features: DataFrame, id_col: str, kind: list[Column]) -> DataFrame:
+        of = features.select(F.lit(layer).alias("layer"), F.col(id_col).cast("long").alias("fid"), F.struct(*kind).alias("traits"))
+        return of.join(of.groupBy("traits").agg(F.min("fid").alias("kind")), "traits").select("layer", "fid", "kind")
+
+    a_kinds, b_kinds = kinds(0, left, left_id, left_kind), kinds(1, right, right_id, right_kind)
+    ground = materialize(O.ground_members(d).where(O.under_both("a_ids", "b_ids"))
+                         .withColumn("spot", F.monotonically_increasing_id()), "shared-ground")
+    enough = F.col("area") >= F.lit(least_ha * SQ_M_PER_HA)
+    slivers = (O.pair_pieces(ground.where(~enough)).groupBy("a_id", "b_id").agg(F.sum("area").alias("area")).where(enough)
+               .join(a_kinds.select(F.col("fid").alias("a_id"), F.col("kind").alias("a")), "a_id")
+               .join(b_kinds.select(F.col("fid").alias("b_id"), F.col("kind").alias("b")), "b_id").select("a", "b", "area"))
+    members = [ground.where(enough).select("spot", "area", F.lit(layer).alias("layer"), F.explode(ids).alias("fid"))
+               .join(of, ["layer", "fid"]) for layer, ids, of in ((0, "a_ids", a_kinds), (1, "b_ids", b_kinds))]
+    times = members[0].unionByName(members[1]).groupBy("spot", "area", "layer", "kind").agg(F.count("*").alias("n"))
+    sides = times.groupBy("spot", "area").agg(*[
+        F.collect_list(F.when(F.col("layer") == layer, F.struct("kind", "n"))).alias(name) for layer, name in ((0, "a"), (1, "b"))])
+    pieces = (sides.select("area", F.explode("a").alias("a"), "b").select("area", "a", F.explode("b").alias("b"))
+              .select(F.col("a.kind").alias("a"), F.col("b.kind").alias("b"), (F.col("area") * F.col("a.n") * F.col("b.n")).alias("area")))
+    return (pieces.unionByName(slivers).groupBy(F.col("a").alias("a_id"), F.col("b").alias("b_id"))
+            .agg((F.sum("area") / F.lit(SQ_M_PER_HA)).alias("area_ha")))
+
+
+def zone_release_kinds(zones: DataFrame, releases: DataFrame, zone_kind: list[Column], release_kind: list[Column],
+                       tile_size: float | None = None) -> DataFrame:
+    """The pairs of :func:`zone_release_overlay`, summed by kind (see :func:`overlay_by_kind`)."""
+    d = two_layer_overlay(zones, "zone_id", releases, "release_id", tile_size, shared_only=True)
+    return (overlay_by_kind(d, zones, "zone_id", zone_kind, releases, "release_id", release_kind)
+            .withColumnsRenamed({"a_id": "zone_id", "b_id": "release_id"}))
+
+
+def share_overlay(zones: DataFrame, releases: DataFrame, tile_size: float | None = None) -> DataFrame:
+    """What the share reports need of the overlay: areas by province and type of the zone and year of the release."""
+    return zone_release_kinds(zones, releases, [A.remap_province(F.col("prov_code")), A.area_type(F.col("func_code"))],
+                              [F.year(A.parse_release_date(F.col("release_date")))], tile_size)
 
 
 def overlay_attribute_table(overlay: DataFrame, zones: DataFrame, releases: DataFrame) -> DataFrame:

@@ -61,6 +61,32 @@ def test_palm_area_by_district(spark, releases, column_ha):
     assert found == {1101: (11, pytest.approx(2), 1), 1102: (11, pytest.approx(4), 3), 1201: (12, pytest.approx(0.05, rel=1e-4), 1)}
 
 
+def test_areas_by_kind_count_every_pair_without_listing_them(spark, zones, releases):
+    # Made-up copies of all features: three of each zone and four of each release, all on one another.
+    z = zones.withColumn("zone_id", F.explode(F.expr("transform(sequence(0, 2), i -> zone_id + 100 * i)")))
+    r = releases.withColumn("release_id", F.explode(F.expr("transform(sequence(0, 3), i -> release_id + 100 * i)")))
+    lookup = spark.createDataFrame([(11, "A", "X"), (94, "B", "Y")], "prov_code int, prov string, island string")
+    pairs, kinds = overlays.zone_release_overlay(z, r, with_geom=False, pairs=True), overlays.share_overlay(z, r)
+    assert kinds.count() <= 8 < 12 * 8 <= pairs.count()
+    by_pair, by_kind = ([tuple(row) for row in overlays.released_estate_share(x, z, r, lookup).collect()] for x in (pairs, kinds))
+    assert [row[:2] for row in by_kind] == [row[:2] for row in by_pair]
+    assert [row[2:] for row in by_kind] == [pytest.approx(row[2:]) for row in by_pair]
+
+
+def test_pairs_that_share_only_slivers_count_once_these_add_up(spark):
+    # Each sliver is 0.006 square metres; two of them are enough for a pair, one is not.
+    def sliver(x):
+        return rect(x, 0, x + 0.0000001, 0.000005)
+
+    zones = spark.createDataFrame([(1, 7, [[rect(100, 0, 100.01, 0.01)]]), (2, 8, [[rect(100.02, 0, 100.03, 0.01)]]), (3, 8, [[rect(100.015, 0, 100.016, 0.01)]])],
+                                  f"zone_id long, func_code int, geom {GEOM}")
+    releases = spark.createDataFrame([(5, [[sliver(100.001)], [sliver(100.002)], [sliver(100.025)]]), (6, [[sliver(100.002)], [sliver(100.0155)]])],
+                                     f"release_id long, geom {GEOM}")
+    pairs = overlays.zone_release_overlay(zones, releases, with_geom=False, pairs=True).collect()
+    kinds = overlays.zone_release_kinds(zones, releases, [F.col("func_code")], [F.col("release_id")]).collect()
+    assert [(r.zone_id, r.release_id) for r in pairs] == [(r.zone_id, r.release_id) for r in kinds] == [(1, 5)]
+
+
 def test_few_links_connect_releases_that_lie_on_one_another(spark):
     rows = [(k, strip(0, 2)) for k in range(30)] + [(30, strip(1, 4)), (31, strip(4, 6)), (32, strip(5, 7))]
     releases = spark.createDataFrame(rows, f"release_id long, geom {GEOM}")
