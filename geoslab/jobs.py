@@ -234,9 +234,8 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estate_share_by_island_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.estate_share_by_island_year(_zone_release(spark, data_dir, pairs=True),
-                                                T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
-                                                T.read_releases(spark, data_dir), _lookup(spark, data_dir))
+    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir)
+    return overlays.estate_share_by_island_year(overlays.share_overlay(zones, rel), zones, rel, _lookup(spark, data_dir))
 
 
 def release_offmap_share(spark: SparkSession, data_dir: str) -> DataFrame:
