@@ -252,9 +252,9 @@ def release_province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def released_area_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.released_area_by_function(_zone_release(spark, data_dir, pairs=True),
-                                              T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
-                                              T.read_releases(spark, data_dir))
+    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir)
+    pieces = overlays.zone_release_kinds(zones, rel, [F.col("func_code")], [F.col("release_id")])
+    return overlays.released_area_by_function(pieces, zones, rel)
 
 
 def palm_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
