@@ -260,7 +260,9 @@ def zone_snapshot_changes(zones_before: DataFrame, zones_after: DataFrame,
                           tile_size: float | None = None) -> DataFrame:
     """Area per province whose estate flag differs between two zone maps."""
     d = two_layer_overlay(zones_before, "zone_id", zones_after, "zone_id", tile_size, shared_only=True)
-    pairs = overlay_table(d, "before_id", "after_id").filter((F.col("before_id") >= 0) & (F.col("after_id") >= 0))
+    flag = A.estate_flag(F.col("func_code"))
+    pairs = (overlay_by_kind(d, zones_before, "zone_id", [flag], zones_after, "zone_id", [F.col("prov_code"), flag], least_ha=0.0)
+             .withColumnsRenamed({"a_id": "before_id", "b_id": "after_id"}))
     b = zones_before.select(F.col("zone_id").alias("before_id"), A.estate_flag(F.col("func_code")).alias("flag_2018"))
     a = zones_after.select(F.col("zone_id").alias("after_id"), "prov_code",
                            A.estate_flag(F.col("func_code")).alias("flag_2019"))
