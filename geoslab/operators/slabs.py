@@ -156,7 +156,10 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_o
     ``most_edges`` edges are divided.
     """
     checkpoint_dir(features.sparkSession)
-    dealt = _deal(edges(features.repartition("layer", "fid")), float(tile_size))
+    # A few files are read by as few tasks; more of them keep all tasks busy without moving the shapes first.
+    if len(features.inputFiles()) < features.sparkSession.sparkContext.defaultParallelism:
+        features = features.repartition("layer", "fid")
+    dealt = _deal(edges(features), float(tile_size))
     return Decomposition(dealt.repartition(*TILE).sortWithinPartitions(*TILE), float(tile_size), tol, most_edges, shared_only)
 
 

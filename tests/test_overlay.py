@@ -141,3 +141,13 @@ def test_copies_on_one_another_do_not_multiply_the_edges_dealt_out(spark):
     assert decompose_layers([often], areas_only=True).edges.count() <= 4 * 60 * 12 * len(shapes)
     single, stacked = (decompose_layers([x], areas_only=True).ground.agg(F.sum("area")).first()[0] for x in (once, often))
     assert abs(single - stacked) < 1e-6 * single
+
+
+def test_shapes_in_many_files_go_straight_to_their_tiles(spark, tmp_path, capsys):
+    path = str(tmp_path / "features")
+    features = {k: [[rect(k, 0, k + 1, 1)]] for k in range(40)}
+    layer(spark, features).repartition(20).write.parquet(path)
+    d = decompose(spark.read.parquet(path), 4.0)
+    d.edges.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert d.ground.count() >= 40
