@@ -289,13 +289,12 @@ def match_zone_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_self_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.release_self_overlaps(T.read_releases(spark, data_dir))
+    return overlays.release_self_overlaps(T.read_release_rows(spark, data_dir))
 
 
 def release_overlap_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import backcast, overlays
-    rel = T.read_releases(spark, data_dir)
-    return backcast.release_overlap_clusters(rel, overlays.overlap_links(rel))
+    return backcast.release_overlap_clusters(T.read_releases(spark, data_dir), overlays.overlap_links(T.read_release_rows(spark, data_dir)))
 
 
 def estate_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

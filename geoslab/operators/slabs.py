@@ -72,7 +72,7 @@ class Decomposition:
         unit, tol, most_edges, shared_only = self.tile_size / TILE_UNITS, self.tol, self.most_edges, self.shared_only
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for e in sweep.whole_tiles(batches):
+            for e in map(sweep.without_copies, sweep.whole_tiles(batches)):
                 if shared_only:
                     tile = sweep.tile_numbers(e)
                     e = sweep.take(e, np.isin(tile, tile[e["layer"] == 1]))
@@ -149,7 +149,8 @@ def decompose(features: DataFrame, tile_size: float, tol: float = 1e-4, shared_o
               most_edges: int = MOST_EDGES) -> Decomposition:
     """Trapezoids of the overlay of every feature in ``features``.
 
-    ``features``: (layer int, fid long, geom) in planar units.  ``tol`` merges
+    ``features``: (layer int, fid long, geom) in planar units.  Copies of a feature count once, and are
+    left out only in the tiles, so callers need not move whole shapes about to find them.  ``tol`` merges
     edges closer than it inside a slab into one level (shared borders that
     were digitised twice).  ``shared_only`` leaves out tiles that layer 1 does not
     reach, for callers that ask where it overlaps layer 0.  Tiles with more than

@@ -88,6 +88,13 @@ def _arrays(table: pa.Table) -> Edges:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
+def without_copies(e: Edges) -> Edges:
+    """Each edge of a feature once in its tile, as a feature that comes twice would cancel itself."""
+    line = [e[name] for name in ("yb", "xb", "ya", "xa", "eid", "fid", "layer", "cy", "cx")]
+    order = np.lexsort(line)
+    return take(e, order[starts(*(column[order] for column in line))])
+
+
 def tile_numbers(e: Edges) -> np.ndarray:
     order = np.lexsort((e["cy"], e["cx"]))
     number = np.empty(len(order), np.int64)

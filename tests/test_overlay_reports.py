@@ -104,3 +104,13 @@ def test_few_links_connect_zones_along_a_border(spark):
     assert found == {k: (0, 40) for k in range(40)} | {40: (40, 1), 41: (41, 1)}
     d = decompose_layers([planar_layer(zones.where("func_code = 1001"), 0, "zone_id")], areas_only=True)
     assert d.neighbours.count() <= 2 * 40
+
+
+def test_rows_that_come_twice_count_once(spark, zones, releases):
+    twice = releases.unionByName(releases)
+
+    def rows(df):
+        return sorted(str([round(x, 4) if isinstance(x, float) else x for x in row]) for row in df.collect())
+
+    for report in (overlays.release_self_overlaps, lambda r: overlays.zone_release_overlay(zones, r, with_geom=False)):
+        assert rows(report(twice)) == rows(report(releases)) != []
