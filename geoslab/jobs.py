@@ -173,7 +173,7 @@ def export_release_window(spark: SparkSession, data_dir: str, first_year: int =
 def _zone_release(spark: SparkSession, data_dir: str, with_geom: bool = False, pairs: bool | None = None) -> DataFrame:
     from geoslab.plans import overlays
     return overlays.zone_release_overlay(T.read_zones(spark, data_dir, ZONE_MAP_YEAR),
-                                         T.read_releases(spark, data_dir), with_geom=with_geom, pairs=pairs)
+                                         T.read_release_rows(spark, data_dir), with_geom=with_geom, pairs=pairs)
 
 
 def zone_release_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
