@@ -204,8 +204,8 @@ def overlay_attribute_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def released_estate_share_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir)
-    return overlays.released_estate_share(overlays.share_overlay(zones, rel), zones, rel, _lookup(spark, data_dir))
+    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_release_rows(spark, data_dir)
+    return overlays.released_estate_share(overlays.share_overlay(zones, rel), zones, T.distinct_releases(rel), _lookup(spark, data_dir))
 
 
 def released_estate_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +234,8 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estate_share_by_island_year(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir)
-    return overlays.estate_share_by_island_year(overlays.share_overlay(zones, rel), zones, rel, _lookup(spark, data_dir))
+    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_release_rows(spark, data_dir)
+    return overlays.estate_share_by_island_year(overlays.share_overlay(zones, rel), zones, T.distinct_releases(rel), _lookup(spark, data_dir))
 
 
 def release_offmap_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,9 +252,9 @@ def release_province_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def released_area_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir)
+    zones, rel = T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_release_rows(spark, data_dir)
     pieces = overlays.zone_release_kinds(zones, rel, [F.col("func_code")], [F.col("release_id")])
-    return overlays.released_area_by_function(pieces, zones, rel)
+    return overlays.released_area_by_function(pieces, zones, T.distinct_releases(rel))
 
 
 def palm_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def overlay_by_kind(d: Decomposition, left: DataFrame, left_id: str, left_kind:
     share nothing but slivers are listed, as those of less than ``least_ha`` don't count.
     """
     def kinds(layer: int, features: DataFrame, id_col: str, kind: list[Column]) -> DataFrame:
-        of = features.select(F.lit(layer).alias("layer"), F.col(id_col).cast("long").alias("fid"), F.struct(*kind).alias("traits"))
+        of = features.select(F.lit(layer).alias("layer"), F.col(id_col).cast("long").alias("fid"), F.struct(*kind).alias("traits")).distinct()
         return of.join(of.groupBy("traits").agg(F.min("fid").alias("kind")), "traits").select("layer", "fid", "kind")
 
     a_kinds, b_kinds = kinds(0, left, left_id, left_kind), kinds(1, right, right_id, right_kind)
