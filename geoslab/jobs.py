@@ -259,12 +259,12 @@ def released_area_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def palm_area_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.palm_area_by_district(T.read_releases(spark, data_dir), T.read_districts(spark, data_dir))
+    return overlays.palm_area_by_district(T.read_release_rows(spark, data_dir), T.read_districts(spark, data_dir))
 
 
 def release_province_from_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     from geoslab.plans import overlays
-    return overlays.release_province_from_boundaries(T.read_releases(spark, data_dir),
+    return overlays.release_province_from_boundaries(T.read_release_rows(spark, data_dir),
                                                      T.read_districts(spark, data_dir))
 
 

@@ -225,7 +225,7 @@ def release_province_from_boundaries(releases: DataFrame, districts: DataFrame,
     r = releases.filter(F.col("geom").isNotNull())
     d = two_layer_overlay(districts, "district_code", r, "release_id", tile_size, shared_only=True)
     loc = located_province(overlay_table(d, "district_code", "release_id"), districts, "release_id")
-    out = r.select("release_id", "prov_code").join(loc, "release_id", "left")
+    out = r.select("release_id", "prov_code").dropDuplicates(["release_id"]).join(loc, "release_id", "left")
     a, b = A.remap_province(F.col("prov_code")), A.remap_province(F.col("located_prov"))
     agrees = F.coalesce((a == b) & (a != 0) & (b != 0), F.lit(False))
     return out.select("release_id", "prov_code", "located_prov", agrees.alias("agrees"))
