@@ -407,7 +407,7 @@ def plot_estate_status(spark: SparkSession, data_dir: str, plots: DataFrame) ->
 def estate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estate, other and released land on the 10 km grid."""
     from geoslab.plans import grid
-    return grid.estate_grid(T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_releases(spark, data_dir))
+    return grid.estate_grid(T.read_zones(spark, data_dir, ZONE_MAP_YEAR), T.read_release_rows(spark, data_dir))
 
 
 def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance: float = 0.02) -> DataFrame:
