@@ -112,6 +112,7 @@ def test_rows_that_come_twice_count_once(spark, zones, releases):
     def rows(df):
         return sorted(str([round(x, 4) if isinstance(x, float) else x for x in row]) for row in df.collect())
 
-    for report in (overlays.release_self_overlaps, lambda r: overlays.zone_release_overlay(zones, r, with_geom=False),
-                   lambda r: overlays.share_overlay(zones, r)):
+    for report in (overlays.release_self_overlaps, lambda r: overlays.zone_release_overlay(zones, r, with_geom=False), lambda r: overlays.share_overlay(zones, r),
+                   lambda r: backcast.backcast(zones, r, [2004, 2010], with_geom=False)):
         assert rows(report(twice)) == rows(report(releases)) != []
+    assert backcast.input_fingerprint(twice) == backcast.input_fingerprint(releases)
